@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import calendar_key_in_range, date_from_key, to_key
 from clinicflow.operators.filters import PRESETS, VisitFilter, preset_range
+from clinicflow.operators.scalars import with_scalars
 
 MONEY = "decimal(20,2)"
 VISIT_TYPES = ["OPD", "Emergency", "IPD", "Follow-up"]
@@ -42,11 +43,11 @@ def dashboard_kpis(wh, f: VisitFilter | None = None) -> DataFrame:
     visits = filtered_visits(wh, f).agg(
         F.count(F.lit(1)).alias("total_visits"),
         F.sum("total_cost").cast(MONEY).alias("total_revenue"))
-    counts = (wh.patients.agg(F.count(F.lit(1)).alias("total_patients"))
-              .join(wh.hospitals.agg(F.count(F.lit(1)).alias("total_hospitals")), how="inner")
-              .join(wh.doctors.agg(F.count(F.lit(1)).alias("total_doctors")), how="inner"))
-    # Every side is a global aggregate of exactly one row.
-    return counts.join(visits, how="inner").select(
+    counts = with_scalars(with_scalars(
+        wh.patients.agg(F.count(F.lit(1)).alias("total_patients")),
+        wh.hospitals.agg(F.count(F.lit(1)).alias("total_hospitals"))),
+        wh.doctors.agg(F.count(F.lit(1)).alias("total_doctors")))
+    return with_scalars(counts, visits).select(
         "total_patients", "total_hospitals", "total_doctors", "total_visits",
         _zero_money(F.col("total_revenue")).alias("total_revenue"),
         F.when(F.col("total_visits") > 0, _avg("total_revenue", "total_visits"))

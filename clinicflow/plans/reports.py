@@ -315,3 +315,9 @@ SELECT v.hospital_id, v.visit_date_id AS date_id,
 FROM visits v LEFT JOIN hospital_registry h ON v.hospital_id = h.hospital_id
 GROUP BY v.hospital_id, v.visit_date_id
 """
+
+APPROX_HOSPITAL_VISITS_SQL = f"""
+WITH {DISTINCT_VISITS_CTE}
+SELECT hospital_id, COUNT(*) AS visit_count, COUNT(DISTINCT patient_id) AS exact_patients
+FROM visits GROUP BY hospital_id
+"""
