@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.session import ship_package
+
 # Quota rules, first match wins: (rule, path substrings, limit, window minutes). The match is
 # case-sensitive on the stored path; the last rule is the default.
 QUOTA_RULES = [
@@ -96,6 +98,7 @@ def audit_quota(log: DataFrame) -> DataFrame:
     """Allow or deny each distinct request: event_id, client, endpoint, allowed, remaining."""
     events = with_client(classify_requests(distinct_events(log))).withColumn(
         "ts_us", F.unix_micros(F.col("ts").cast("timestamp")))
+    ship_package(log.sparkSession)
     known = events.where(F.col("client").isNotNull())
     anonymous = events.where(F.col("client").isNull()).select(
         "event_id", "client", "endpoint", F.lit(True).alias("allowed"),

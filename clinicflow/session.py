@@ -69,3 +69,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the executors' Python workers.
+
+    Operators that run Python inside tasks (``mapInPandas``, ``applyInPandas``) refer to
+    functions of this package. When the package is not installed on the executors, it is
+    zipped once per application and added with ``addPyFile``.
+    """
+    import zipfile
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir.rstrip("/"))
+    fd, path = tempfile.mkstemp(prefix=f"{name}-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
