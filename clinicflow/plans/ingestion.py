@@ -16,12 +16,14 @@ from clinicflow.sources.uploads import UPLOAD_COLUMNS, UPLOAD_KEY, read_upload_t
 from clinicflow.sources.warehouse import Warehouse
 
 
-def run_ingestion(spark: SparkSession, wh: Warehouse, uploads: DataFrame, root: str) -> DataFrame:
+def run_ingestion(spark: SparkSession, wh: Warehouse, uploads: DataFrame, root: str,
+                  upload_ids: DataFrame | None = None) -> DataFrame:
     """Ingest upload rows into the warehouse root and commit; returns this run's job rows.
 
     Uploads that already have a committed job under ``root`` are skipped, and rows of
     committed runs count as existing, so running again after a stop neither loses nor
-    doubles a job.
+    doubles a job. ``upload_ids`` (source_file, copy, upload) names the landed upload of each
+    job; it is recorded in the job rows.
     """
     done = S.committed_jobs(spark, root)
     if done is not None:
@@ -31,7 +33,7 @@ def run_ingestion(spark: SparkSession, wh: Warehouse, uploads: DataFrame, root:
     first = result.jobs.agg(F.min("job_id")).first()[0]
     if first is None:
         return result.summary
-    return S.write_run(result, root, f"{first:012d}")
+    return S.write_run(result, root, f"{first:012d}", upload_ids)
 
 
 def _inputs(spark, root):

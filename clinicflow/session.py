@@ -41,25 +41,25 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. When it is unset and the session is local, a fresh
-    private folder is created and registered; on a cluster an unset value is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
+    When neither is set and the session is local, a fresh private folder is created and
+    registered; on a cluster an unset value is an error, because a machine-local folder would
+    not survive the loss of an executor.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+    sc_dir = sc.getCheckpointDir()
     if conf_dir:
         if not sc_dir:
-            spark.sparkContext.setCheckpointDir(conf_dir)
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     if sc_dir:
-        # getCheckpointDir returns a per-application sub-folder; its parent is the shared root.
         return sc_dir.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="clinicflow-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
