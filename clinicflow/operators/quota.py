@@ -5,7 +5,8 @@ opens at the first request with no open window and covers [start, start + window
 inside it requests are allowed while fewer than the rule's limit were allowed. Window
 boundaries depend only on timestamps, and a gap longer than the window always starts a new
 one, so each client-endpoint stream is cut at such gaps into bursts that are folded
-independently (in parallel) with vectorised pandas code.
+independently (in parallel) with vectorised pandas code. A client that is never idle for a
+whole window forms one long burst, which one task folds in a single sorted pass.
 """
 
 from __future__ import annotations
@@ -83,15 +84,36 @@ def fold_burst(pdf: pd.DataFrame) -> pd.DataFrame:
                          "remaining": remaining.astype("int32")})
 
 
+DAY_US = 86_400_000_000
+
+
 def bursts(events: DataFrame) -> DataFrame:
-    """Number the bursts of each (client, endpoint): a new burst starts after a gap > window."""
+    """Number the bursts of each (client, endpoint): a new burst starts after a gap > window.
+
+    Gaps are found inside (client, endpoint, day) partitions; the first request of a day is
+    compared with the previous active day's last request through a per-day summary table
+    (one row per client, endpoint and day). Burst numbers are the running count of burst
+    starts: earlier days' counts from the summary plus the running count inside the day. No
+    window ever holds more than one day of one client's requests.
+    """
     key = ["client", "endpoint"]
-    w = Window.partitionBy(*key).orderBy("ts_us", "event_id")
-    gap = F.col("ts_us") - F.lag("ts_us").over(w)
-    starts = F.when(gap.isNull() | (gap > F.col("window_minutes").cast("long") * 60_000_000), 1).otherwise(0)
-    return (events.withColumn("_start", starts)
-            .withColumn("burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("_start"))
+    e = events.withColumn("_day", F.floor(F.col("ts_us") / DAY_US))
+    w_in_day = Window.partitionBy(*key, "_day").orderBy("ts_us", "event_id")
+    e = e.withColumn("_gap", F.col("ts_us") - F.lag("ts_us").over(w_in_day))
+    w_days = Window.partitionBy(*key).orderBy("_day")
+    days = (e.groupBy(*key, "_day").agg(F.max("ts_us").alias("_last"))
+            .withColumn("_prev_last", F.lag("_last").over(w_days)))
+    e = e.join(days.select(*key, "_day", "_prev_last"), [*key, "_day"], "inner")
+    gap = F.coalesce(F.col("_gap"), F.col("ts_us") - F.col("_prev_last"))
+    span = F.col("window_minutes").cast("long") * 60_000_000
+    e = e.withColumn("_start", F.when(gap.isNull() | (gap > span), 1).otherwise(0))
+    starts = (e.groupBy(*key, "_day").agg(F.sum("_start").alias("_n"))
+              .withColumn("_before", F.coalesce(
+                  F.sum("_n").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    e = e.join(starts.select(*key, "_day", "_before"), [*key, "_day"], "inner")
+    running = F.sum("_start").over(w_in_day.rowsBetween(Window.unboundedPreceding, 0))
+    return (e.withColumn("burst", F.col("_before") + running)
+            .drop("_day", "_gap", "_prev_last", "_start", "_before"))
 
 
 def audit_quota(log: DataFrame) -> DataFrame:
