@@ -61,23 +61,28 @@ def with_client(log: DataFrame) -> DataFrame:
     return log.withColumn("client", F.coalesce(F.col("user_id").cast("string"), F.col("ip_address")))
 
 
-def fold_burst(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one burst of one client-endpoint, given sorted by (ts, event_id)."""
-    pdf = pdf.sort_values(["ts_us", "event_id"], kind="mergesort")
+def fold_bursts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decide every burst in a frame; bursts are independent, each is folded in time order.
+
+    Windows are found per burst with a binary search for each window's end, so the Python
+    loop runs once per window, and ranks inside windows are computed with array operations.
+    """
+    pdf = pdf.sort_values(["client", "endpoint", "burst", "ts_us", "event_id"], kind="mergesort")
     ts = pdf["ts_us"].to_numpy()
-    limit = int(pdf["quota_limit"].iloc[0])
-    span = int(pdf["window_minutes"].iloc[0]) * 60_000_000
+    limit = pdf["quota_limit"].to_numpy().astype(np.int64)
+    span = pdf["window_minutes"].to_numpy().astype(np.int64) * 60_000_000
+    group = pd.MultiIndex.from_frame(pdf[["client", "endpoint", "burst"]]).factorize()[0] if len(pdf) else np.array([], int)
     n = len(ts)
-    window_of = np.empty(n, dtype=np.int64)
-    i, w = 0, 0
-    while i < n:
-        end = np.searchsorted(ts, ts[i] + span, side="right")
-        window_of[i:end] = w
-        w += 1
-        i = end
-    # Rank inside the window: events are sorted, so rank = position - first position of window.
-    first = np.searchsorted(window_of, window_of, side="left")
-    rank = np.arange(n) - first
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if n else np.array([], int)
+    ends = np.r_[starts[1:], n] if n else np.array([], int)
+    window_first = np.empty(n, dtype=np.int64)
+    for a, b in zip(starts, ends):
+        i = a
+        while i < b:
+            end = a + np.searchsorted(ts[a:b], ts[i] + span[i], side="right")
+            window_first[i:end] = i
+            i = end
+    rank = np.arange(n) - window_first
     allowed = rank < limit
     remaining = np.where(allowed, limit - rank - 1, 0)
     return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "allowed": allowed,
@@ -125,9 +130,14 @@ def audit_quota(log: DataFrame) -> DataFrame:
     anonymous = events.where(F.col("client").isNull()).select(
         "event_id", "client", "endpoint", F.lit(True).alias("allowed"),
         (F.col("quota_limit") - 1).cast("int").alias("remaining"))
+    # Bursts are spread over a bounded number of buckets by a hash, so one call folds many
+    # small bursts at once and a busy client's bursts land in different tasks.
+    buckets = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     decided = (bursts(known).select("client", "endpoint", "burst", "event_id", "ts_us", "quota_limit",
                                     "window_minutes")
-               .groupBy("client", "endpoint", "burst").applyInPandas(fold_burst, DECISION_SCHEMA))
+               .withColumn("_bucket", F.pmod(F.xxhash64("client", "endpoint", "burst"), F.lit(buckets)))
+               .groupBy("_bucket").applyInPandas(lambda pdf: fold_bursts(pdf.drop(columns="_bucket")),
+                                                 DECISION_SCHEMA))
     with_keys = decided.join(known.select("event_id", "client", "endpoint"), "event_id", "inner")
     return with_keys.select("event_id", "client", "endpoint", "allowed", "remaining").unionByName(anonymous)
 
