@@ -21,12 +21,12 @@ UPLOAD_DATE_FORMATS = [
 FILTER_DATE_FORMATS = ["%Y-%m-%d", "%d-%m-%Y", "%d/%m/%Y"]
 
 
-def parse_upload_date(col: Column) -> Column:
+def parse_upload_date(col: Column, trim: bool = True) -> Column:
     """Parse trimmed upload text as a date by the first matching layout; null otherwise.
 
     Year 0000, time parts, two-digit years and eight digits without separators give null.
     """
-    text = F.regexp_replace(col, r"^\s+|\s+$", "")
+    text = F.regexp_replace(col, r"(?U)^\s+|\s+\z", "") if trim else col
     parsed = F.coalesce(*[
         F.when(text.rlike(rx), F.try_to_date(text, fmt)) for rx, fmt in UPLOAD_DATE_FORMATS
     ])

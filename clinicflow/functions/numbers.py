@@ -13,19 +13,19 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 MONEY_LIMIT = "99999999.99"
 
 
-def decimal_text(col: Column) -> Column:
+def decimal_text(col: Column, trim: bool = True) -> Column:
     """Trimmed plain decimal text as ``decimal(38,10)``, else null."""
-    text = strip(col)
+    text = strip(col) if trim else col
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("decimal(38,10)"))
 
 
-def truncated_int(col: Column) -> Column:
+def truncated_int(col: Column, trim: bool = True) -> Column:
     """Decimal text truncated toward zero to an int (``45.7`` gives 45); null if not convertible."""
-    return decimal_text(col).try_cast("int")
+    return decimal_text(col, trim).try_cast("int")
 
 
-def money(col: Column) -> Column:
+def money(col: Column, trim: bool = True) -> Column:
     """Decimal text rounded half up to cents as ``decimal(10,2)``; null outside +-99,999,999.99."""
-    rounded = F.round(decimal_text(col), 2)
+    rounded = F.round(decimal_text(col, trim), 2)
     return F.when(F.abs(rounded) <= F.lit(MONEY_LIMIT).cast("decimal(10,2)"),
                   rounded.cast("decimal(10,2)"))

@@ -38,10 +38,10 @@ def normalize_text(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[clean(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def canonical(col: Column, values: list[str]) -> Column:
+def canonical(col: Column, values: list[str], trim: bool = True) -> Column:
     """The canonical spelling of a value matched ignoring case and surrounding space, else null."""
     lookup = F.create_map(*[x for v in values for x in (F.lit(v.lower()), F.lit(v))])
-    return F.try_element_at(lookup, F.lower(strip(col)))
+    return F.try_element_at(lookup, F.lower(strip(col) if trim else col))
 
 
 def canonicalize(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import calendar_columns
 from clinicflow.functions.dates import key_from_date
-from clinicflow.functions.text import PAYMENT_METHODS, VISIT_STATUSES, VISIT_TYPES, clean
+from clinicflow.functions.text import PAYMENT_METHODS, VISIT_STATUSES, VISIT_TYPES, clean, normalize_text
 from clinicflow.operators.ingest import patient_fields
 from clinicflow.operators.keys import assign_keys
 from clinicflow.operators.validation import DEFAULT_DISEASE_CATEGORY, DEFAULT_SEVERITY, MAX_LENGTHS
@@ -21,6 +21,7 @@ def patient_forms(rows: DataFrame, keys: list[str]) -> DataFrame:
     A form is refused when the name is empty, the age does not convert, the gender has no
     canonical spelling or a text is longer than its column allows.
     """
+    rows = normalize_text(rows, [c for c in PATIENT_FIELDS if c in rows.columns])
     typed = rows.select(*keys, *patient_fields(rows))
     too_long = F.lit(False)
     for c in ("patient_name", "phone", "email", "address", "city", "state", "pincode"):

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import calendar_columns
 from clinicflow.functions.dates import key_from_date, parse_upload_date
-from clinicflow.functions.text import (GENDERS, PAYMENT_METHODS, VISIT_TYPES, canonical, clean,
-                                       empty_to_null, normalize_text)
+from clinicflow.functions.text import GENDERS, PAYMENT_METHODS, VISIT_TYPES, canonical, clean, empty_to_null
 from clinicflow.operators import resolve as RS
 from clinicflow.operators.keys import assign_keys, assign_positions
 from clinicflow.operators.scalars import with_scalars
@@ -45,7 +44,7 @@ def _nz(c: str):
 def checked_rows(uploads: DataFrame) -> DataFrame:
     """Rows of accepted files, trimmed, with ``error_message`` (null when valid)."""
     accepted = uploads.where(accepted_file("source_file"))
-    return validate_rows(normalize_text(accepted, UPLOAD_COLUMNS))
+    return validate_rows(accepted)
 
 
 def number_jobs(uploads: DataFrame, existing_jobs: DataFrame | None = None) -> DataFrame:
@@ -104,7 +103,7 @@ def new_diseases(resolved: DataFrame) -> DataFrame:
 
 
 def patient_fields(rows: DataFrame) -> list:
-    """The nine patient fields of an upload row, typed (empty optional text as null)."""
+    """The nine patient fields of a trimmed upload row, typed (empty optional text as null)."""
     c = coerced_columns()
     return [clean(F.col("patient_name")).alias("patient_name"), c["age"].alias("age"),
             canonical(F.col("gender"), GENDERS).alias("gender"), _nz("phone").alias("phone"),

@@ -1,7 +1,8 @@
 """Upload row checks: type coercion with fallback values, and first-failing-rule validation.
 
-Both operate on trimmed text (see :func:`clinicflow.functions.text.normalize_text`) and are
-plain column expressions: one narrow projection, no shuffle.
+Both trim every upload column once (see :func:`clinicflow.functions.text.normalize_text`)
+and then evaluate plain column expressions on the trimmed text: narrow projections, no
+shuffle. The expressions below assume trimmed, non-null text.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.dates import parse_upload_date
 from clinicflow.functions.numbers import money, truncated_int
 from clinicflow.functions.text import (GENDERS, HOSPITAL_TYPES, PAYMENT_METHODS, VISIT_TYPES,
-                                       canonical, clean)
+                                       canonical, normalize_text)
 from clinicflow.sources.uploads import UPLOAD_COLUMNS
 
 # Fallback values for missing optional upload fields.
@@ -45,23 +46,23 @@ MESSAGES = {
 
 
 def _t(c: str) -> Column:
-    return clean(F.col(c))
+    return F.col(c)
 
 
 def coerced_columns() -> dict[str, Column]:
     """Typed upload values with fallbacks, as expressions over the raw upload columns."""
-    duration = truncated_int(_t("visit_duration_minutes"))
-    beds = truncated_int(_t("beds_count"))
-    fee = money(_t("consultation_fee"))
+    duration = truncated_int(_t("visit_duration_minutes"), trim=False)
+    beds = truncated_int(_t("beds_count"), trim=False)
+    fee = money(_t("consultation_fee"), trim=False)
     htype = _t("hospital_type")
     return {
-        "age": truncated_int(_t("age")),
-        "total_cost": money(_t("total_cost")),
+        "age": truncated_int(_t("age"), trim=False),
+        "total_cost": money(_t("total_cost"), trim=False),
         "visit_duration_minutes": F.when(duration != 0, duration),
         "beds_count": F.when((_t("beds_count") == "") | (beds == 0), F.lit(DEFAULT_BEDS)).otherwise(beds),
         "consultation_fee": F.when((_t("consultation_fee") == "") | (fee == 0),
                                    F.lit(DEFAULT_FEE).cast("decimal(10,2)")).otherwise(fee),
-        "hospital_type": F.when(htype == "", F.lit(DEFAULT_HOSPITAL_TYPE)).otherwise(canonical(htype, HOSPITAL_TYPES)),
+        "hospital_type": F.when(htype == "", F.lit(DEFAULT_HOSPITAL_TYPE)).otherwise(canonical(htype, HOSPITAL_TYPES, trim=False)),
         "hospital_state": F.when(_t("hospital_state") == "", _t("state")).otherwise(_t("hospital_state")),
         "specialization": F.when(_t("specialization") == "", F.lit(DEFAULT_SPECIALIZATION)).otherwise(_t("specialization")),
     }
@@ -71,6 +72,7 @@ def coerce_and_default(df: DataFrame, keep: list[str] | None = None) -> DataFram
     """Convert upload numbers and fill fallbacks; unconvertible values give null."""
     keep = keep if keep is not None else [c for c in ("source_file", "line_no", "copy") if c in df.columns]
     cols = coerced_columns()
+    df = normalize_text(df, UPLOAD_COLUMNS)
     return df.select(*keep, *[cols[c].alias(c) for c in (
         "age", "total_cost", "visit_duration_minutes", "beds_count", "consultation_fee",
         "hospital_type", "hospital_state", "specialization")])
@@ -84,13 +86,13 @@ def _late_failure(c: str) -> Column | None:
     """Condition under which column ``c`` fails the last validation rule, or None."""
     conds = []
     if c == "age":
-        conds.append(truncated_int(_t(c)).isNull())
+        conds.append(truncated_int(_t(c), trim=False).isNull())
     if c in OPTIONAL_INTS:
-        conds.append((_t(c) != "") & truncated_int(_t(c)).isNull())
+        conds.append((_t(c) != "") & truncated_int(_t(c), trim=False).isNull())
     if c in OPTIONAL_MONEY:
-        conds.append((_t(c) != "") & money(_t(c)).isNull())
+        conds.append((_t(c) != "") & money(_t(c), trim=False).isNull())
     if c == "hospital_type":
-        conds.append((_t(c) != "") & canonical(_t(c), HOSPITAL_TYPES).isNull())
+        conds.append((_t(c) != "") & canonical(_t(c), HOSPITAL_TYPES, trim=False).isNull())
     if c in MAX_LENGTHS:
         conds.append(F.length(_t(c)) > MAX_LENGTHS[c])
     if not conds:
@@ -104,12 +106,12 @@ def _late_failure(c: str) -> Column | None:
 def error_message() -> Column:
     """The message of a row's first failing rule, or null for a valid row."""
     rules = [
-        (canonical(_t("gender"), GENDERS).isNull(), F.lit(MESSAGES["gender"])),
-        (canonical(_t("visit_type"), VISIT_TYPES).isNull(), F.lit(MESSAGES["visit_type"])),
-        (canonical(_t("payment_method"), PAYMENT_METHODS).isNull(), F.lit(MESSAGES["payment_method"])),
+        (canonical(_t("gender"), GENDERS, trim=False).isNull(), F.lit(MESSAGES["gender"])),
+        (canonical(_t("visit_type"), VISIT_TYPES, trim=False).isNull(), F.lit(MESSAGES["visit_type"])),
+        (canonical(_t("payment_method"), PAYMENT_METHODS, trim=False).isNull(), F.lit(MESSAGES["payment_method"])),
         (_t("total_cost") == "", F.lit(MESSAGES["cost_required"])),
-        (money(_t("total_cost")).isNull(), _invalid("total_cost")),
-        (parse_upload_date(_t("visit_date")).isNull(), _invalid("visit_date")),
+        (money(_t("total_cost"), trim=False).isNull(), _invalid("total_cost")),
+        (parse_upload_date(_t("visit_date"), trim=False).isNull(), _invalid("visit_date")),
     ]
     for c in UPLOAD_COLUMNS:
         cond = _late_failure(c)
@@ -122,5 +124,6 @@ def error_message() -> Column:
 
 
 def validate_rows(df: DataFrame) -> DataFrame:
-    """Add ``error_message``: null for a valid row, else its first failing rule."""
-    return df.withColumn("error_message", error_message())
+    """Trim the upload columns and add ``error_message``: null for a valid row, else its first
+    failing rule."""
+    return normalize_text(df, UPLOAD_COLUMNS).withColumn("error_message", error_message())

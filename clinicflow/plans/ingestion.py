@@ -33,7 +33,7 @@ def run_ingestion(spark: SparkSession, wh: Warehouse, uploads: DataFrame, root:
     first = result.jobs.agg(F.min("job_id")).first()[0]
     if first is None:
         return result.summary
-    return S.write_run(result, root, f"{first:012d}", upload_ids)
+    return S.write_run(result, root, f"r{first:012d}", upload_ids)
 
 
 def _inputs(spark, root):
@@ -45,7 +45,7 @@ def ingest_visit_uploads(spark: SparkSession, root: str) -> DataFrame:
     wh, uploads = _inputs(spark, root)
     out = new_work_dir(spark, "warehouse")
     run_ingestion(spark, wh, uploads, out)
-    return (spark.read.parquet(f"{out}/jobs")
+    return (spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/jobs")
             .select("job_id", "source_file", F.col("copy").cast("int"), "total_records", "success_count",
                     "failure_count", "status")
             .orderBy("job_id"))

@@ -31,15 +31,14 @@ def resolve_in_order(rows, patients, hospitals, doctors, diseases):
 
     hosp = {}
     for h in hospitals:
-        k = (key(h["hospital_name"]), key(h["state"]))
-        if None not in k:
-            hosp[k] = min(hosp.get(k, h["hospital_id"]), h["hospital_id"])
+        k = (key(h["hospital_name"]) or "", key(h["state"]) or "")
+        hosp[k] = min(hosp.get(k, h["hospital_id"]), h["hospital_id"])
     next_hosp = max([h["hospital_id"] for h in hospitals] or [0]) + 1
 
     docs = {}
     for d in doctors:
-        k = (key(d["doctor_name"]), d["hospital_id"])
-        if k[0] is not None and k[1] is not None:
+        k = (key(d["doctor_name"]) or "", d["hospital_id"])
+        if k[1] is not None:
             docs[k] = min(docs.get(k, d["doctor_id"]), d["doctor_id"])
     next_doc = max([d["doctor_id"] for d in doctors] or [0]) + 1
 

@@ -180,8 +180,10 @@ def test_ingestion_commits_and_reruns(spark, sf001, tmp_path):
     first = P.run_ingestion(spark, wh, uploads, root).collect()
     again = P.run_ingestion(spark, wh, uploads, root).collect()
     assert again == []
-    jobs = spark.read.parquet(f"{root}/jobs")
+    jobs = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/jobs")
     assert jobs.count() == len(first)
-    staged = spark.read.parquet(*[f"{root}/runs/{r}/staging" for r in
-                                  [x.run for x in jobs.select("run").distinct().collect()]])
+    from clinicflow.sources.ingest_store import committed_table
+    staged = committed_table(spark, root, "staging")
     assert staged.count() == sum(j.total_records for j in first)
+    facts = committed_table(spark, root, "visit_facts")
+    assert facts.count() == sum(j.success_count for j in first)
