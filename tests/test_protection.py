@@ -64,5 +64,8 @@ def test_encryption_roundtrip(spark, tmp_path):
 
 def test_encrypt_job_writes_table(spark, sf001):
     out = P.encrypt_patients(spark, sf001)
-    assert out.count() == spark.read.parquet(os.path.join(sf001, "patient_registry.parquet")).count()
-    assert out.where(F.col("phone").contains("+91")).count() == 0
+    src = spark.read.parquet(os.path.join(sf001, "patient_registry.parquet"))
+    assert out.count() == src.count()
+    same = out.alias("e").join(src.alias("s"), "patient_id").where(F.col("e.phone") == F.col("s.phone"))
+    assert same.count() == 0
+    assert out.where(F.col("phone").isNotNull() & ~F.col("phone").rlike("^[A-Za-z0-9+/]+=*$")).count() == 0
