@@ -57,8 +57,7 @@ def visit_star(wh, f: VisitFilter | None = None,
     Left joins keep every visit; a missing dimension row gives null attributes. Only the
     dimensions asked for are joined.
     """
-    v = wh.visits if f is None else f.apply(wh.visits, wh)
-    return _decorate(v, wh, dims)
+    return _decorate(wh.filtered_visits(f), wh, dims)
 
 
 def _decorate(v: DataFrame, wh, dims) -> DataFrame:
@@ -93,8 +92,7 @@ def list_visits(wh, f: VisitFilter | None = None, page: int = 1, per_page: int =
     """
     if not csv:
         _check_page(page, per_page)
-    v = wh.visits if f is None else f.apply(wh.visits, wh)
-    keyed = v.withColumn("_d", date_from_key(F.col("visit_date_id")))
+    keyed = wh.filtered_visits(f).withColumn("_d", date_from_key(F.col("visit_date_id")))
     if order == "asc":
         sort = [F.asc_nulls_last("_d"), F.asc("visit_id")]
     else:
@@ -148,7 +146,7 @@ def export_visits(wh, f: VisitFilter | None = None, all_rows: bool = False) -> D
     Visits need a patient, doctor and hospital row and a real date; the disease is optional.
     Its ``diagnosis`` column holds the disease name. ``all_rows`` ignores the filter.
     """
-    v = wh.visits if (f is None or all_rows) else f.apply(wh.visits, wh)
+    v = wh.filtered_visits(None if all_rows else f)
     v = v.withColumn("visit_date", date_from_key(F.col("visit_date_id"))).where(F.col("visit_date").isNotNull())
     p = wh.patients.select("patient_id", "patient_name", "age", "gender", "city", "state")
     d = wh.doctors.select("doctor_id", "doctor_name", "specialization")

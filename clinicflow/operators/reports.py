@@ -27,7 +27,7 @@ VISIT_TYPES = ["OPD", "Emergency", "IPD", "Follow-up"]
 
 
 def filtered_visits(wh, f: VisitFilter | None = None) -> DataFrame:
-    return wh.visits if f is None else f.apply(wh.visits, wh)
+    return wh.filtered_visits(f)
 
 
 def _avg(total: str, count: str):

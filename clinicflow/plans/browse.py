@@ -35,7 +35,7 @@ def visits_page(spark: SparkSession, root: str) -> DataFrame:
 def page_totals(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     patients = B.page_info(B.search_patients(wh, **EXAMPLE_SEARCH), "patients", 20)
-    visits = B.page_info(EXAMPLE_FILTER.apply(wh.visits, wh), "visits", 20)
+    visits = B.page_info(wh.filtered_visits(EXAMPLE_FILTER), "visits", 20)
     return patients.unionByName(visits)
 
 

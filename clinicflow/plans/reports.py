@@ -97,7 +97,7 @@ EXAMPLE_FILTER = VisitFilter(start_date="01-01-2023", end_date="2023/12/31",
 
 def filtered_visits(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return EXAMPLE_FILTER.apply(wh.visits, wh).select(
+    return wh.filtered_visits(EXAMPLE_FILTER).select(
         "visit_id", "patient_id", "doctor_id", "hospital_id", "visit_date_id", "visit_type", "total_cost")
 
 

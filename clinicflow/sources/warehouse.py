@@ -118,6 +118,17 @@ class Warehouse:
             visits_raw=raw,
         )
 
+    def filtered_visits(self, f=None) -> DataFrame:
+        """Distinct visits passing a filter.
+
+        The filter runs on the stored rows *before* de-duplication: repeats of a visit are
+        identical, so the result is the same, and row conditions (date ranges) reach the
+        Parquet scan while dimension conditions become semi joins ahead of the shuffle.
+        """
+        if f is None:
+            return self.visits
+        return distinct_visits(f.apply(self.visits_raw, self))
+
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables under their warehouse names (raw visits, repeats kept)."""
         return {
