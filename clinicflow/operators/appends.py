@@ -30,10 +30,15 @@ def patient_forms(rows: DataFrame, keys: list[str]) -> DataFrame:
     return typed.withColumn("accepted", ok)
 
 
-def append_patients(rows: DataFrame, patients: DataFrame, order_by: list[str]) -> DataFrame:
-    """Accepted forms with new patient ids in ``order_by`` order, with no de-duplication."""
-    forms = patient_forms(rows, order_by).where("accepted").drop("accepted")
-    return assign_keys(forms, order_by, patients, "patient_id").select(*order_by, "patient_id", *PATIENT_FIELDS)
+def append_patients(rows: DataFrame, patients: DataFrame, order_by: list[str],
+                    keys: list[str] | None = None) -> DataFrame:
+    """Accepted forms with new patient ids in ``order_by`` order, with no de-duplication.
+
+    ``keys`` (default ``order_by``) are the identifying columns kept in the output, in order.
+    """
+    keys = keys or order_by
+    forms = patient_forms(rows, keys).where("accepted").drop("accepted")
+    return assign_keys(forms, order_by, patients, "patient_id").select(*keys, "patient_id", *PATIENT_FIELDS)
 
 
 VISIT_FORM_IDS = ["patient_id", "doctor_id", "hospital_id", "disease_id", "treatment_id", "medication_id"]

@@ -29,7 +29,7 @@ from clinicflow.operators.scalars import with_scalars
 from clinicflow.operators.validation import (DEFAULT_DISEASE_CATEGORY, DEFAULT_ESTABLISHED_YEAR,
                                              DEFAULT_EXPERIENCE_YEARS, DEFAULT_QUALIFICATION,
                                              DEFAULT_SEVERITY, coerced_columns, validate_rows)
-from clinicflow.sources.uploads import UPLOAD_COLUMNS, UPLOAD_KEY, accepted_file
+from clinicflow.sources.uploads import ROW_KEY, UPLOAD_COLUMNS, UPLOAD_KEY, accepted_file
 
 JOB_TYPE = "PATIENT_VISITS"
 JOB_ERRORS_LIMIT = 200
@@ -130,7 +130,7 @@ def build_facts(resolved: DataFrame, visits: DataFrame) -> DataFrame:
     c = coerced_columns()
     base = visits.agg(F.coalesce(F.max("visit_id"), F.lit(0)).cast("long").alias("_base"))
     return with_scalars(resolved, base).select(
-        *UPLOAD_KEY,
+        *ROW_KEY,
         (F.col("_base") + F.col("ord")).alias("visit_id"), "patient_id", "doctor_id", "hospital_id",
         "disease_id", key_from_date(parse_upload_date(F.col("visit_date"))).alias("visit_date_id"),
         canonical(F.col("visit_type"), VISIT_TYPES).alias("visit_type"), _nz("diagnosis").alias("diagnosis"),

@@ -12,7 +12,7 @@ from clinicflow.operators.keys import assign_keys
 from clinicflow.operators.validation import coerce_and_default, validate_rows
 from clinicflow.session import new_work_dir
 from clinicflow.sources import ingest_store as S
-from clinicflow.sources.uploads import UPLOAD_COLUMNS, UPLOAD_KEY, read_upload_table, upload_contract
+from clinicflow.sources.uploads import ROW_KEY, UPLOAD_COLUMNS, UPLOAD_KEY, read_upload_table, upload_contract
 from clinicflow.sources.warehouse import Warehouse
 
 
@@ -58,22 +58,22 @@ def _planned(spark, root) -> I.IngestResult:
 
 def resolve_patients(spark: SparkSession, root: str) -> DataFrame:
     r = _planned(spark, root).resolved
-    return r.select(*UPLOAD_KEY, "patient_id", F.col("patient_created").alias("created"))
+    return r.select(*ROW_KEY, "patient_id", F.col("patient_created").alias("created"))
 
 
 def resolve_hospitals(spark: SparkSession, root: str) -> DataFrame:
     r = _planned(spark, root).resolved
-    return r.select(*UPLOAD_KEY, "hospital_id", F.col("hospital_created").alias("created"))
+    return r.select(*ROW_KEY, "hospital_id", F.col("hospital_created").alias("created"))
 
 
 def resolve_doctors(spark: SparkSession, root: str) -> DataFrame:
     r = _planned(spark, root).resolved
-    return r.select(*UPLOAD_KEY, "doctor_id", F.col("doctor_created").alias("created"))
+    return r.select(*ROW_KEY, "doctor_id", F.col("doctor_created").alias("created"))
 
 
 def resolve_diseases(spark: SparkSession, root: str) -> DataFrame:
     r = _planned(spark, root).resolved
-    return r.select(*UPLOAD_KEY, "disease_id", F.col("disease_created").alias("created"))
+    return r.select(*ROW_KEY, "disease_id", F.col("disease_created").alias("created"))
 
 
 def ensure_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def recent_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_upload_rows(spark: SparkSession, root: str) -> DataFrame:
     uploads = read_upload_table(spark, root)
-    return validate_rows(uploads).select(*UPLOAD_KEY, "error_message")
+    return validate_rows(uploads).select(*ROW_KEY, "error_message")
 
 
 def normalize_upload_text(spark: SparkSession, root: str) -> DataFrame:
@@ -113,13 +113,13 @@ def normalize_upload_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonical_enums(spark: SparkSession, root: str) -> DataFrame:
-    uploads = read_upload_table(spark, root).select(*UPLOAD_KEY, "gender", "visit_type", "payment_method")
+    uploads = read_upload_table(spark, root).select(*ROW_KEY, "gender", "visit_type", "payment_method")
     return canonicalize(uploads)
 
 
 def parse_visit_dates(spark: SparkSession, root: str) -> DataFrame:
     uploads = read_upload_table(spark, root)
-    return uploads.select(*UPLOAD_KEY, parse_upload_date(F.col("visit_date")).alias("visit_date"))
+    return uploads.select(*ROW_KEY, parse_upload_date(F.col("visit_date")).alias("visit_date"))
 
 
 def coerce_upload_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -133,4 +133,4 @@ def check_upload_contract(spark: SparkSession, root: str) -> DataFrame:
 def upload_row_keys(spark: SparkSession, root: str) -> DataFrame:
     """New visit ids for every upload row, in job order, after the current maximum."""
     wh, uploads = _inputs(spark, root)
-    return assign_keys(uploads.select(*UPLOAD_KEY), UPLOAD_KEY, wh.visits_raw, "visit_id", "new_id")
+    return assign_keys(uploads.select(*ROW_KEY), UPLOAD_KEY, wh.visits_raw, "visit_id", "new_id")

@@ -9,7 +9,7 @@ from clinicflow.operators import appends as A
 from clinicflow.operators import quality as Q
 from clinicflow.operators.keys import assign_positions
 from clinicflow.session import new_work_dir
-from clinicflow.sources.uploads import UPLOAD_KEY, read_upload_table
+from clinicflow.sources.uploads import ROW_KEY, UPLOAD_KEY, read_upload_table
 from clinicflow.sources.warehouse import SCHEMAS, Warehouse, conform
 
 
@@ -48,7 +48,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 def append_upload_patients(spark: SparkSession, root: str) -> DataFrame:
     """Add every upload row's patient form as a new patient, write them, return the added rows."""
     wh = Warehouse.from_inputs(spark, root)
-    added = A.append_patients(read_upload_table(spark, root), wh.patients, UPLOAD_KEY)
+    added = A.append_patients(read_upload_table(spark, root), wh.patients, UPLOAD_KEY, ROW_KEY)
     path = new_work_dir(spark, "patients-appended") + "/patient_registry"
     conform(added.withColumn("created_at", F.current_timestamp()), "patient_registry").write.parquet(path)
     return added

@@ -28,7 +28,9 @@ REQUIRED_COLUMNS = [
 # File extensions accepted for upload (compared ignoring case).
 ACCEPTED_EXTENSIONS = [".csv", ".xlsx"]
 
+# Upload order (file, then upload copy, then line) and the column order of row outputs.
 UPLOAD_KEY = ["source_file", "copy", "line_no"]
+ROW_KEY = ["source_file", "line_no", "copy"]
 
 
 class UploadRefused(ValueError):
