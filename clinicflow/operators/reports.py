@@ -323,3 +323,27 @@ def daily_stats_from_visits(visits: DataFrame, hospitals: DataFrame) -> DataFram
         "emergency_count", "ipd_count",
         F.when(F.col("beds_count") != 0,
                F.col("ipd_count") * F.lit(100.0) / F.col("beds_count")).alias("avg_occupancy_rate"))
+
+
+SECOND_LOAD_KEY = ["patient_id", "doctor_id", "hospital_id", "visit_date_id", "visit_type", "total_cost",
+                   "payment_method"]
+
+
+def second_loads(wh, f: VisitFilter | None = None) -> DataFrame:
+    """Visits that look loaded again under a new visit_id, per hospital and month.
+
+    Distinct visits sharing patient, doctor, hospital, date, type, cost and payment are one
+    real visit; every id beyond the first of such a group is a second load. One grouped count
+    per key (no pairs are formed), then a roll-up per (hospital, year, month): visits,
+    duplicate groups, extra loads and the revenue they add.
+    """
+    groups = (filtered_visits(wh, f).groupBy(*SECOND_LOAD_KEY)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return (groups.groupBy("hospital_id",
+                           (F.col("visit_date_id") / 10000).cast("int").alias("year"),
+                           ((F.col("visit_date_id") / 100).cast("int") % 100).alias("month"))
+            .agg(F.sum("_n").alias("visit_count"),
+                 F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_groups"),
+                 F.sum(F.col("_n") - 1).alias("extra_loads"),
+                 F.sum((F.col("_n") - 1) * F.col("total_cost")).cast(MONEY).alias("extra_revenue"))
+            .orderBy("hospital_id", "year", "month"))

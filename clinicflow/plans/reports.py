@@ -321,3 +321,18 @@ WITH {DISTINCT_VISITS_CTE}
 SELECT hospital_id, COUNT(*) AS visit_count, COUNT(DISTINCT patient_id) AS exact_patients
 FROM visits GROUP BY hospital_id
 """
+
+
+def second_loads(spark: SparkSession, root: str) -> DataFrame:
+    return R.second_loads(_wh(spark, root))
+
+
+SECOND_LOADS_SQL = f"""
+WITH {DISTINCT_VISITS_CTE},
+g AS (SELECT patient_id, doctor_id, hospital_id, visit_date_id, visit_type, total_cost, payment_method,
+             COUNT(*) AS n FROM visits GROUP BY ALL)
+SELECT hospital_id, CAST(visit_date_id // 10000 AS INTEGER) AS year, CAST((visit_date_id // 100) % 100 AS INTEGER) AS month,
+       SUM(n) AS visit_count, COUNT(*) FILTER (WHERE n > 1) AS repeated_groups, SUM(n - 1) AS extra_loads,
+       CAST(SUM((n - 1) * total_cost) AS DECIMAL(20,2)) AS extra_revenue
+FROM g GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

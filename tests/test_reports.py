@@ -24,6 +24,7 @@ CASES = [
     (P.filter_options, P.FILTER_OPTIONS_SQL),
     (P.date_presets, P.DATE_PRESETS_SQL),
     (P.filtered_visits, P.FILTERED_VISITS_SQL),
+    (P.second_loads, P.SECOND_LOADS_SQL),
 ]
 
 
