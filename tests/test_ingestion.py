@@ -19,6 +19,7 @@ from tests.ingest_model import resolve_in_order
 
 UPLOAD_SCHEMA = "source_file string, line_no long, copy int, " + ", ".join(f"{c} string" for c in UPLOAD_COLUMNS)
 
+# A made-up valid upload row for the tests; each case overrides some of its values.
 GOOD = dict(patient_name="Asha Rao", age="45", gender="Female", phone="+91-0123456789", email="a@example.test",
             address="1 Lane", city="Town", state="Statea", pincode="123456", doctor_name="Dr. A B",
             specialization="Cardiology", hospital_name="City Hospital", hospital_type="Private",
