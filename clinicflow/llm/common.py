@@ -36,12 +36,14 @@ def crc_bucket(key: str, modulus: int) -> Column:
 
 
 def _ranged(df: DataFrame, order_by: list[Column]) -> DataFrame:
-    """Rows dealt out by range of a total order, tagged with their range and made stable.
+    """Rows dealt out by range of a total order and numbered in it, with gaps between ranges.
 
-    A key that many rows share is spread over ranges when ``order_by`` ends in a tie-breaker.
+    A key that many rows share is spread over ranges when ``order_by`` ends in a tie-breaker. The
+    checkpoint keeps the numbers when a task is redone.
     """
     shared_dir(df.sparkSession)
-    return df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    placed = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_place", F.monotonically_increasing_id())
+    return placed.checkpoint().withColumn("_range", F.shiftright("_place", 33))
 
 
 def running_total(df: DataFrame, order_by: list[Column], value: str, out: str) -> DataFrame:
@@ -53,10 +55,10 @@ def running_total(df: DataFrame, order_by: list[Column], value: str, out: str) -
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
                .select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
-    inside = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     # One row per range: bounded by the number of partitions.
     return (ranged.withColumn(out, F.sum(value).over(inside)).join(F.broadcast(offsets), "_range")
-            .withColumn(out, F.col(out) + F.col("_offset")).drop("_range", "_offset"))
+            .withColumn(out, F.col(out) + F.col("_offset")).drop("_range", "_place", "_offset"))
 
 
 def last_before(df: DataFrame, order_by: list[Column], value: Column, out: str) -> DataFrame:
@@ -66,12 +68,11 @@ def last_before(df: DataFrame, order_by: list[Column], value: Column, out: str)
     """
     ranged = _ranged(df.withColumn("_value", value), order_by)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (ranged.where(F.col("_value").isNotNull()).groupBy("_range")
-               .agg(F.max_by("_value", F.struct(*order_by)).alias("_last")))
-    carried = (ranged.select("_range").distinct().join(carried, "_range", "left")
+    known = F.when(F.col("_value").isNotNull(), F.col("_place"))
+    carried = (ranged.groupBy("_range").agg(F.max_by("_value", known).alias("_last"))
                .select("_range", F.last("_last", ignorenulls=True).over(before).alias("_carried")))
-    inside = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     # One row per range: bounded by the number of partitions.
     return (ranged.withColumn(out, F.last("_value", ignorenulls=True).over(inside))
             .join(F.broadcast(carried), "_range")
-            .withColumn(out, F.coalesce(out, "_carried")).drop("_range", "_carried", "_value"))
+            .withColumn(out, F.coalesce(out, "_carried")).drop("_range", "_place", "_carried", "_value"))

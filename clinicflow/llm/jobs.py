@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import mixing, outliers, packing, simhash, toxicity
+from clinicflow.llm import mixing, outliers, packing, sharding, simhash, toxicity, url_rules, vectors
 from clinicflow.llm.common import crc_bucket, prepare, word_count
 
+#: Host, path and verdict of the rules for pages.
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
@@ -58,3 +62,24 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = _table(spark, root, "documents").select(F.col("doc_id").alias("id"), "source", word_count("text").alias("size"))
     return mixing.mix(docs).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in one of 40 shards of equal row counts, copies together."""
+    placed = sharding.assign(_table(spark, root, "documents"), "doc_id", "text", shards=40)
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which rule decides on each page's URL, and how."""
+    pages = _table(spark, root, "pages")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_rules.judge(pages, "page_id", "url", rules).withColumnRenamed("id", "page_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    found = vectors.near_duplicates(_table(spark, root, "embeddings"), "vec_id", "embedding", "label", least_cosine=0.93)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))

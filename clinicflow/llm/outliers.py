@@ -57,7 +57,8 @@ def statistics(text: str | Column) -> Column:
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_statistics(t) for t in texts], columns=names, dtype="int64")
 
-    return measure(text_bytes(text))
+    # Else a filter on the statistics would be moved before them, and every text measured twice.
+    return measure.asNondeterministic()(text_bytes(text))
 
 
 @dataclass(frozen=True)

@@ -8,38 +8,55 @@ Each exchange fills a fuller sequence further, so the sum of squared fills grows
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from clinicflow.llm.common import prepare, text_bytes
 
 #: Pieces packed together by one task. Each group leaves at most one sequence part empty.
 GROUP_PIECES = 50_000
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 400_000
-PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
+CACHED_WORDS = 200_000
+
+
+#: ASCII letters and then punctuation: always these two pieces, the first in lower case.
+_SIMPLE_WORD = re.compile(rb"([A-Za-z]+)([!-/:-@\[-`{-~]*)").fullmatch
+
+
+class _Pieces(dict):
+    """Ids of the pieces that the tokenizer's model sees, found when first asked for."""
+
+    def __init__(self, model: Model):
+        self._model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = np.array([t.id for t in self._model.tokenize(piece)], "<u4").tobytes()
+        return ids
 
 
 class WordEncoder:
     """Token ids of texts under a tokenizer that drops white space, word by word.
 
     No token spans white space, so a text's ids are those of its words, and frequent words are
-    looked up. Ids are kept as little-endian unsigned 32-bit numbers.
+    looked up. New words go through the tokenizer's own steps, its model once for each distinct
+    piece. Ids are kept as little-endian unsigned 32-bit numbers.
     """
 
     _made: dict[str, WordEncoder] = {}
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        # A marker between words that the tokenizer always keeps apart.
-        self._mark, self._mark_id = max((t.content, i) for i, t in self._tokenizer.get_added_tokens_decoder().items())
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._pieces = _Pieces(self._tokenizer.model)
         self._ids: dict[bytes, bytes] = {}
 
     @classmethod
@@ -50,50 +67,67 @@ class WordEncoder:
         return cls._made[path]
 
     def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"<|" not in w]
-        for w in set(words) - set(plain):
-            ids = self._tokenizer.encode(w.decode(), add_special_tokens=False).ids
-            self._ids[w] = np.array(ids, "<u4").tobytes()
-        for at in range(0, len(plain), 5000):
-            some = plain[at : at + 5000]
-            text = self._mark.join(w.decode() for w in some) + self._mark
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self._mark_id).tolist()
-            data, begin = ids.tobytes(), 0
-            for w, end in zip(some, ends, strict=True):
-                self._ids[w] = data[4 * begin : 4 * end]
-                begin = end + 1
+        rest = []
+        for w in words:
+            if simple := _SIMPLE_WORD(w):
+                letters, marks = simple.groups()
+                self._ids[w] = self._pieces[letters.lower().decode()] + (self._pieces[marks.decode()] if marks else b"")
+            else:
+                rest.append(w)
+        if rest:
+            self._learn_any(rest)
+
+    def _learn_any(self, words: list[bytes]) -> None:
+        text = b" ".join(words)
+        plain = self._tokenizer.normalizer.normalize_str(text.decode())
+        ends = np.cumsum([len(w) + 1 for w in plain.split(" ")])
+        if len(ends) != len(words) or any(s in text for s in self._special):
+            # White space beyond ASCII inside a word, or special tokens: rare, so one by one.
+            for w in words:
+                ids = self._tokenizer.encode(w.decode(), add_special_tokens=False).ids
+                self._ids[w] = np.array(ids, "<u4").tobytes()
+            return
+        found = self._tokenizer.pre_tokenizer.pre_tokenize_str(plain)
+        ids = [self._pieces[piece] for piece, _ in found]
+        cuts = np.searchsorted([start for _, (start, _) in found], ends).tolist()
+        for w, begin, end in zip(words, [0, *cuts], cuts):
+            self._ids[w] = b"".join(ids[begin:end])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text, four bytes each."""
         split = [t.split() for t in texts]
-        if len(self._ids) > CACHED_WORDS:
-            self._ids.clear()
-        self._learn(sorted(set().union(*split) - self._ids.keys()))
+        for known in (self._ids, self._pieces):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+        new = list(set().union(*split) - self._ids.keys())
+        for at in range(0, len(new), 2000):
+            self._learn(new[at : at + 2000])
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
 
-def pieces(text: str | Column, tokenizer: str, capacity: int, end_id: int) -> Column:
+def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of each text with ``end_id`` after it.
 
     A text that fits is one piece; a null text is empty and leaves only its end.
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(ids: bytes) -> list[dict]:
-        parts = range(0, len(ids), 4 * capacity)
-        return [{"piece": i, "start": at // 4, "length": len(part := ids[at : at + 4 * capacity]) // 4,
-                 "ids_crc32": zlib.crc32(part)} for i, at in enumerate(parts)]
-
-    @F.pandas_udf(PIECES)
-    def of(texts: pd.Series) -> pd.Series:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder.of(tokenizer)
-        out = []
-        for at in range(0, len(texts), 256):
-            out += [cut(ids + end) for ids in encoder.encode(texts.iloc[at : at + 256].tolist())]
-        return pd.Series(out)
-
-    return of(text_bytes(text))
+        for pdf in batches:
+            rows = []
+            for at in range(0, len(pdf), 256):
+                some = pdf.iloc[at : at + 256]
+                for key, ids in zip(some["id"], encoder.encode(some["text"].tolist()), strict=True):
+                    ids += end
+                    for i, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[start : start + 4 * capacity]
+                        rows.append((key, i, start // 4, len(part) // 4, zlib.crc32(part)))
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+            .mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -180,8 +214,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str | None = No
     """
     prepare(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    cut = (docs.select(F.col(id_col).alias("id"), pieces(text_col, path, capacity, end_id).alias("p"))
-           .select("id", F.inline("p")).checkpoint())
+    cut = pieces(docs, id_col, text_col, path, capacity, end_id).checkpoint()
     packs = -(-cut.count() // GROUP_PIECES) or 1
     # The checkpoint fixes the rows' places, so their numbers stay the same when a task is redone.
     numbered = cut.withColumn("row", F.monotonically_increasing_id())

@@ -162,12 +162,12 @@ def _compare(radius: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
     return run
 
 
-def _block_keys(prints: Column, blocks: int, radius: int) -> list[Column]:
-    """Every choice of blocks that fingerprints within the radius can agree on, each as one number."""
+def block_keys(prints: Column, blocks: int, agreeing: int) -> list[Column]:
+    """Every choice of ``agreeing`` of the blocks that 64 bits are cut into, each as one number."""
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     cut = [(F.shiftrightunsigned(prints, a).bitwiseAND((1 << b - a) - 1), b - a) for a, b in zip(edges, edges[1:])]
     keys = []
-    for chosen in combinations(cut, blocks - radius):
+    for chosen in combinations(cut, agreeing):
         key = F.lit(0).cast("long")
         for block, width in chosen:
             key = F.shiftleft(key, width).bitwiseOR(block)
@@ -185,7 +185,7 @@ def near_pairs(prints: DataFrame, radius: int) -> DataFrame:
     blocks = radius + 1
     while total >> (64 * (blocks - radius) // blocks) > GROUP_ROWS // 2 and blocks < 2 * radius:
         blocks += 1
-    keys = _block_keys(F.col("print"), blocks, radius)
+    keys = block_keys(F.col("print"), blocks, blocks - radius)
     keyed = (prints.select("print", F.posexplode(F.array(*keys)).alias("table", "key")))
     large = (keyed.groupBy("table", "key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS)
              .withColumn("parts", F.ceil(F.col("n") * 2 / GROUP_ROWS).cast("long")))

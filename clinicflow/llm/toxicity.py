@@ -62,7 +62,7 @@ def hashed_terms(text: bytes, buckets: int) -> np.ndarray:
     """
     words = set(text.translate(_PLAIN).split())
     words |= {b"^" + w[:STEM_BYTES] for w in words if len(w) >= STEM_BYTES}
-    return np.unique(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets)
+    return np.unique((np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets).astype(np.int32))
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -88,7 +88,7 @@ def fit_machine(texts: list[np.ndarray], labels: np.ndarray, s: Settings) -> Mac
     labels = np.asarray(labels, dtype=float)
     share = labels.mean() if len(labels) else 0.0
     if not 0 < share < 1:
-        return Machine(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, s.factors)), 4.0 if share else -4.0)
+        return Machine(np.zeros(0, np.int32), np.zeros(0), np.zeros((0, s.factors)), 4.0 if share else -4.0)
     terms, seen = np.unique(np.concatenate(texts), return_counts=True)
     terms = terms[seen >= min(s.min_texts, max(1, len(texts) // 20))]
     known = [np.searchsorted(terms, t[np.isin(t, terms, assume_unique=True)]) for t in texts]
@@ -121,7 +121,7 @@ def fit_machine(texts: list[np.ndarray], labels: np.ndarray, s: Settings) -> Mac
 def score_terms(texts: list[np.ndarray], m: Machine) -> np.ndarray:
     """Probability of the toxic class for each text's hashed terms."""
     sizes = np.array([len(t) for t in texts])
-    flat = np.concatenate([np.zeros(0, np.int64), *texts])
+    flat = np.concatenate([np.zeros(0, np.int32), *texts])
     at = np.searchsorted(m.terms, flat)
     hit = np.zeros(len(flat), bool)
     inside = at < len(m.terms)
@@ -134,7 +134,7 @@ def score_terms(texts: list[np.ndarray], m: Machine) -> np.ndarray:
 def _fit_rows(s: Settings):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [row for pdf in batches for row in zip(pdf["terms"], pdf["label"], strict=True)]
-        m = fit_machine([np.asarray(t, np.int64) for t, _ in rows], np.array([y for _, y in rows], float), s)
+        m = fit_machine([np.asarray(t, np.int32) for t, _ in rows], np.array([y for _, y in rows], float), s)
         # The bias travels as a last row without a term.
         yield pd.DataFrame({"term": [*m.terms, -1], "weight": [*m.weights, m.bias],
                             "vector": [*m.vectors.tolist(), [0.0] * s.factors]})
@@ -154,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_
     picked = [marks.where(F.col("label") == y).orderBy(*order).limit(s.max_rows // 2) for y in (0, 1)]
     buckets = s.buckets
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def terms(texts: pd.Series) -> pd.Series:
         return pd.Series([hashed_terms(t, buckets) for t in texts])
 
@@ -163,13 +163,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_
               .join(F.broadcast(picked[0].unionByName(picked[1])), "id")
               .select("id", terms("text").alias("terms"), "label"))
     rows = (chosen.repartition(1).sortWithinPartitions("id").select("terms", "label")
-            .mapInPandas(_fit_rows(s), "term bigint, weight double, vector array<double>").toPandas())
+            .mapInPandas(_fit_rows(s), "term int, weight double, vector array<double>").toPandas())
     if rows.empty:
         return fit_machine([], np.zeros(0), s)
     known = rows["term"] >= 0
     fitted = rows[known]
     vectors = np.array(fitted["vector"].tolist(), float).reshape(len(fitted), s.factors)
-    return Machine(fitted["term"].to_numpy(np.int64), fitted["weight"].to_numpy(float), vectors,
+    return Machine(fitted["term"].to_numpy(np.int32), fitted["weight"].to_numpy(float), vectors,
                    float(rows.loc[~known, "weight"].iloc[0]))
 
 

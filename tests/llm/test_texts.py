@@ -194,3 +194,13 @@ def test_toxicity_learns_pairs_and_holds_out(spark):
     assert odd[0] == odd[1] and 0 <= odd[0]["p"] <= 1
     nothing = toxicity.train(df, labels.where("false"), "id", "text", "toxic")
     assert df.select(toxicity.toxicity("text", nothing).alias("p")).where("p >= 0.5").count() == 0
+
+
+def test_word_encoder_equals_the_tokenizer():
+    rng = np.random.default_rng(6)
+    letters = list("abzAZ09éÉßñİΣς'\u0301\u00a0\u2028\x1c.,!<|>-_ \n\t") + ["'s", "'re", "<|endoftext|>"]
+    texts = ["".join(rng.choice(letters, rng.integers(0, 40))) for _ in range(3000)]
+    want = Tokenizer.from_file(TOKENIZER)
+    got = packing.WordEncoder(TOKENIZER).encode([t.encode() for t in texts])
+    for text, ids in zip(texts, got):
+        assert np.frombuffer(ids, "<u4").tolist() == want.encode(text, add_special_tokens=False).ids, repr(text)
