@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import mixing, outliers, packing, sharding, simhash, toxicity, url_rules, vectors
+from clinicflow.llm import language_model, mixing, outliers, packing, sharding, simhash, toxicity, url_rules, vectors
 from clinicflow.llm.common import crc_bucket, prepare, word_count
 
 #: Host, path and verdict of the rules for pages.
@@ -83,3 +83,11 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     found = vectors.near_duplicates(_table(spark, root, "embeddings"), "vec_id", "embedding", "label", least_cosine=0.93)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document; one in seven is held out from learning."""
+    docs = _table(spark, root, "documents")
+    held_out = crc_bucket("doc_id", 7) == 2
+    scored = language_model.score_texts(docs, "doc_id", "text", docs.where(~held_out)).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
