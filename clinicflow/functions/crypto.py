@@ -19,21 +19,34 @@ KEY_BYTES = 32
 PII_COLUMNS = ["patient_name", "phone", "email", "address"]
 
 
-def write_key_file(path: str, key: bytes | None = None) -> str:
-    """Write a new (or given) 32-byte key as base64 text readable only by its owner."""
-    key = key or os.urandom(KEY_BYTES)
+def write_key_file(spark: SparkSession, path: str, key: bytes | None = None) -> str:
+    """Write a new (or given) 32-byte key as base64 text readable only by its owner.
+
+    The path may be in any store that Spark reads. An existing file is never replaced.
+    """
+    key = os.urandom(KEY_BYTES) if key is None else key
     if len(key) != KEY_BYTES:
         raise ValueError("the key must be 32 bytes")
-    fd = os.open(path, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o600)
-    with os.fdopen(fd, "w") as fh:
-        fh.write(base64.b64encode(key).decode("ascii"))
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, False)
+    fs.setPermission(target, jvm.org.apache.hadoop.fs.permission.FsPermission("600"))
+    stream.write(bytearray(base64.b64encode(key)))
+    stream.close()
     return path
 
 
 def read_key(spark: SparkSession, path: str) -> DataFrame:
-    """A one-row frame with the binary key column ``_key`` read from a key file."""
-    return (spark.read.text(path).where(F.length(F.trim("value")) > 0).limit(1)
-            .select(F.unbase64(F.trim("value")).alias("_key")))
+    """A one-row frame with the binary key column ``_key`` read from a key file.
+
+    Raises unless the file holds one key of 32 bytes: no row may be dropped for want of a key.
+    """
+    key = (spark.read.text(path).where(F.length(F.trim("value")) > 0)
+           .select(F.try_to_binary(F.trim("value"), F.lit("base64")).alias("_key")))
+    if [r["n"] for r in key.select(F.octet_length("_key").alias("n")).take(2)] != [KEY_BYTES]:
+        raise ValueError(f"{path} must hold one base64 key of {KEY_BYTES} bytes")
+    return key
 
 
 def encrypt_columns(df: DataFrame, cols: list[str], key: DataFrame) -> DataFrame:

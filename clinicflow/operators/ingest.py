@@ -205,13 +205,23 @@ class IngestResult:
     summary: DataFrame
 
 
-def ingest(wh, uploads: DataFrame, existing_jobs: DataFrame | None = None) -> IngestResult:
-    """Plan a batch ingestion of upload rows against a warehouse (nothing is written)."""
+def stage_jobs(uploads: DataFrame, existing_jobs: DataFrame | None = None,
+               files: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Checked rows, jobs and staged rows of an ingestion; no dimension is resolved for them.
+
+    ``files`` (source_file, copy) lists the uploads when some may hold no rows; each is a job.
+    """
     checked = checked_rows(uploads).checkpoint()
-    jobs = number_jobs(uploads, existing_jobs)
+    jobs = number_jobs(uploads if files is None else files, existing_jobs)
+    return checked, jobs, stage_rows(checked, jobs)
+
+
+def ingest(wh, uploads: DataFrame, existing_jobs: DataFrame | None = None,
+           files: DataFrame | None = None) -> IngestResult:
+    """Plan a batch ingestion of upload rows against a warehouse (nothing is written)."""
+    checked, jobs, staged = stage_jobs(uploads, existing_jobs, files)
     valid = valid_in_order(checked)
     resolved = resolve_all(valid, wh)
-    staged = stage_rows(checked, jobs)
     return IngestResult(
         checked=checked, jobs=jobs, resolved=resolved, staged=staged,
         facts=build_facts(resolved, wh.visits_raw),

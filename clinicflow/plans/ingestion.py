@@ -13,7 +13,7 @@ from clinicflow.operators.validation import coerce_and_default, validate_rows
 from clinicflow.session import new_work_dir
 from clinicflow.sources import ingest_store as S
 from clinicflow.sources.uploads import ROW_KEY, UPLOAD_COLUMNS, UPLOAD_KEY, read_upload_table, upload_contract
-from clinicflow.sources.warehouse import Warehouse
+from clinicflow.sources.warehouse import Warehouse, conform
 
 
 def run_ingestion(spark: SparkSession, wh: Warehouse, uploads: DataFrame, root: str,
@@ -22,14 +22,17 @@ def run_ingestion(spark: SparkSession, wh: Warehouse, uploads: DataFrame, root:
 
     Uploads that already have a committed job under ``root`` are skipped, and rows of
     committed runs count as existing, so running again after a stop neither loses nor
-    doubles a job. ``upload_ids`` (source_file, copy, upload) names the landed upload of each
-    job; it is recorded in the job rows.
+    doubles a job. ``upload_ids`` (source_file, copy, upload) lists the landed uploads, those
+    without rows among them; each gets a job that names it.
     """
     done = S.committed_jobs(spark, root)
     if done is not None:
-        uploads = uploads.join(done.select("source_file", "copy"), ["source_file", "copy"], "left_anti")
+        known = done.select("source_file", "copy")
+        uploads = uploads.join(known, ["source_file", "copy"], "left_anti")
+        if upload_ids is not None:
+            upload_ids = upload_ids.join(known, ["source_file", "copy"], "left_anti")
         wh = S.with_committed(wh, root)
-    result = I.ingest(wh, uploads, existing_jobs=done)
+    result = I.ingest(wh, uploads, existing_jobs=done, files=upload_ids)
     first = result.jobs.agg(F.min("job_id")).first()[0]
     if first is None:
         return result.summary
@@ -56,51 +59,74 @@ def _planned(spark, root) -> I.IngestResult:
     return I.ingest(wh, uploads)
 
 
+def _append(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Append new rows to a warehouse table in a folder of this run."""
+    conform(df, table).write.mode("append").parquet(f"{new_work_dir(spark, 'appended')}/{table}")
+
+
 def resolve_patients(spark: SparkSession, root: str) -> DataFrame:
-    r = _planned(spark, root).resolved
-    return r.select(*ROW_KEY, "patient_id", F.col("patient_created").alias("created"))
+    """Each valid row's patient; those created are appended to the patient table."""
+    r = _planned(spark, root)
+    _append(spark, r.patients, "patient_registry")
+    return r.resolved.select(*ROW_KEY, "patient_id", F.col("patient_created").alias("created"))
 
 
 def resolve_hospitals(spark: SparkSession, root: str) -> DataFrame:
-    r = _planned(spark, root).resolved
-    return r.select(*ROW_KEY, "hospital_id", F.col("hospital_created").alias("created"))
+    """Each valid row's hospital; those created are appended to the hospital table."""
+    r = _planned(spark, root)
+    _append(spark, r.hospitals, "hospital_registry")
+    return r.resolved.select(*ROW_KEY, "hospital_id", F.col("hospital_created").alias("created"))
 
 
 def resolve_doctors(spark: SparkSession, root: str) -> DataFrame:
-    r = _planned(spark, root).resolved
-    return r.select(*ROW_KEY, "doctor_id", F.col("doctor_created").alias("created"))
+    """Each valid row's doctor; those created are appended to the doctor table."""
+    r = _planned(spark, root)
+    _append(spark, r.doctors, "doctor_registry")
+    return r.resolved.select(*ROW_KEY, "doctor_id", F.col("doctor_created").alias("created"))
 
 
 def resolve_diseases(spark: SparkSession, root: str) -> DataFrame:
-    r = _planned(spark, root).resolved
-    return r.select(*ROW_KEY, "disease_id", F.col("disease_created").alias("created"))
+    """Each valid row's disease; those created are appended to the catalog."""
+    r = _planned(spark, root)
+    _append(spark, r.diseases, "disease_catalog")
+    return r.resolved.select(*ROW_KEY, "disease_id", F.col("disease_created").alias("created"))
 
 
 def ensure_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _planned(spark, root).calendar_days
+    """Append the days of valid visits that the calendar lacks, and return them."""
+    wh, uploads = _inputs(spark, root)
+    valid = I.checked_rows(uploads).where(F.col("error_message").isNull())
+    days = I.new_calendar_days(valid, wh.calendar)
+    _append(spark, days, "date_dimension")
+    return days
 
 
 def stage_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _planned(spark, root).staged.select(
-        "source_file", "line_no", "copy", "job_id", "raw_payload", "status", "error_message",
-        "inserted_at", "processed_at")
+    _, _, staged = I.stage_jobs(read_upload_table(spark, root))
+    return staged.select("source_file", "line_no", "copy", "job_id", "raw_payload", "status", "error_message",
+                         "inserted_at", "processed_at")
 
 
 def load_visit_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _planned(spark, root).facts.drop("created_at")
+    """Each valid row's visit fact, appended to the fact table."""
+    facts = _planned(spark, root).facts
+    _append(spark, facts, "visit_facts")
+    return facts.drop("created_at")
 
 
 def job_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _planned(spark, root).summary.orderBy("job_id")
+    _, jobs, staged = I.stage_jobs(read_upload_table(spark, root))
+    return I.summarize_jobs(staged, jobs).orderBy("job_id")
 
 
 def job_errors(spark: SparkSession, root: str) -> DataFrame:
-    return I.job_errors(_planned(spark, root).staged)
+    _, _, staged = I.stage_jobs(read_upload_table(spark, root))
+    return I.job_errors(staged)
 
 
 def recent_jobs(spark: SparkSession, root: str) -> DataFrame:
-    summary = _planned(spark, root).summary
-    return I.recent_jobs(I.job_records(summary))
+    _, jobs, staged = I.stage_jobs(read_upload_table(spark, root))
+    return I.recent_jobs(I.job_records(I.summarize_jobs(staged, jobs)))
 
 
 def validate_upload_rows(spark: SparkSession, root: str) -> DataFrame:

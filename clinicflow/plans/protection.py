@@ -27,13 +27,12 @@ def quota_user_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.quota_summary(_log(spark, root))
 
 
-def encrypt_patients(spark: SparkSession, root: str, key_path: str | None = None) -> DataFrame:
+def encrypt_patients(spark: SparkSession, root: str, key_path: str) -> DataFrame:
     """Encrypt the patients' personal columns and write the encrypted table.
 
-    Without ``key_path`` a fresh key is made in a private file of this run's folder.
+    The key file is the caller's and stays apart from the encrypted table.
     """
     out = new_work_dir(spark, "patients-encrypted")
-    key_path = key_path or C.write_key_file(f"{out}/key")
     patients = read_input(spark, root, "patient_registry").select("patient_id", *C.PII_COLUMNS)
     encrypted = C.encrypt_columns(patients, C.PII_COLUMNS, C.read_key(spark, key_path))
     encrypted.write.parquet(f"{out}/patient_registry")

@@ -66,8 +66,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder, for one run's outputs."""
     base = shared_dir(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    # Spark gives a local folder as "file:/folder".
+    local = path.removeprefix("file:") if path.startswith("file:/") and "://" not in path else path
+    if "://" not in local:
+        os.makedirs(local, exist_ok=True)
+        return local
     return path
 
 

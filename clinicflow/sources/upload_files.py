@@ -5,10 +5,10 @@ with ``mapInPandas``, one file at a time, so work spreads across executors by fi
 passes through the driver. Every value is kept as text: no type inference, leading zeros and
 Unicode survive, an empty cell is null. Each row records its file and its line (the header is
 line 1). Files with another extension, empty files and files lacking a required column give
-no rows; :func:`upload_file_status` reports why.
+no rows; :func:`file_status` reports why.
 
-Files are expected under ``<landing>/<upload>/<name>``: the first folder identifies one upload
-event and the rest of the path is the uploaded file's name.
+Files land as ``<landing>/<folder>/<name>`` or directly in the landing folder. The whole path
+identifies one upload.
 """
 
 from __future__ import annotations
@@ -39,23 +39,29 @@ _EXCEL_EPOCH = _dt.date(1899, 12, 30)
 
 
 def split_path(path: str, landing: str) -> tuple[str, str]:
-    """(upload folder, file name) of a file path under the landing folder."""
+    """(path under the landing folder, file name) of a landed file.
+
+    The path is what tells uploads apart. The name leaves out the first folder, if there is one.
+    """
     p = re.sub(r"^file:(//)?", "", path)
     root = re.sub(r"^file:(//)?", "", landing).rstrip("/") + "/"
     rel = p[p.find(root) + len(root):] if root in p else p.rsplit("/", 1)[-1]
-    upload, _, name = rel.partition("/")
-    return upload, name
+    return rel, rel.partition("/")[2] or rel
 
 
 def parse_csv(content: bytes) -> tuple[list[str], list[list[str | None]], list[int]]:
-    """Header, rows and the physical line each row starts on (blank lines are skipped)."""
+    """Header, rows and the line of each; a row counts as one line however many its cells span.
+
+    Blank lines count but give no row.
+    """
     text = content.decode("utf-8-sig")
     # An unquoted empty cell is null; a quoted empty cell ("") is the empty string.
     reader = csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True, strict=False,
                         quoting=csv.QUOTE_NOTNULL)
     header, rows, lines = None, [], []
+    line = 0
     while True:
-        start = reader.line_num + 1
+        line += 1
         try:
             record = next(reader)
         except StopIteration:
@@ -66,7 +72,7 @@ def parse_csv(content: bytes) -> tuple[list[str], list[list[str | None]], list[i
             header = [(h or "").strip() for h in record]
             continue
         rows.append(record)
-        lines.append(start)
+        lines.append(line)
     return header or [], rows, lines
 
 
@@ -225,10 +231,10 @@ def read_upload_files(spark: SparkSession, landing: str) -> DataFrame:
     return parse_upload_files(list_files(spark, landing), landing)
 
 
-def upload_file_status(spark: SparkSession, landing: str) -> DataFrame:
+def file_status(files: DataFrame, landing: str) -> DataFrame:
     """One row per landed file: accepted or refused with the reason, and its data row count."""
-    ship_package(spark)
-    return list_files(spark, landing).mapInPandas(_status_of_files(landing), STATUS_SCHEMA)
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInPandas(_status_of_files(landing), STATUS_SCHEMA)
 
 
 def stream_upload_files(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:

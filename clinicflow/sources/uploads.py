@@ -47,17 +47,6 @@ def contract_message(columns) -> str | None:
     return f"Missing required columns: {', '.join(missing)}" if missing else None
 
 
-def conform_upload(df: DataFrame) -> DataFrame:
-    """Refuse a batch lacking a required column; add absent optional columns as typed nulls."""
-    message = contract_message(df.columns)
-    if message:
-        raise UploadRefused(message)
-    keys = [c for c in ("source_file", "line_no", "copy") if c in df.columns]
-    return df.select(*keys, *[
-        (F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c)
-        for c in UPLOAD_COLUMNS])
-
-
 def accepted_file(source_file) -> "F.Column":
     """True when a file name ends in an accepted extension, ignoring case."""
     name = F.lower(F.col(source_file) if isinstance(source_file, str) else source_file)
@@ -72,10 +61,15 @@ def number_copies(raw: DataFrame) -> DataFrame:
 
     Occurrences are ordered by their physical position in the input (file, then row index
     within the Parquet file), which is the order the uploads arrived in. The window is
-    partitioned by (file, line): groups hold one row per upload of that file.
+    partitioned by (file, line): groups hold one row per upload of that file. A table that lacks
+    a required column is refused; absent optional columns read as nulls.
     """
+    message = contract_message(raw.columns)
+    if message:
+        raise UploadRefused(message)
     pos = raw.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
     w = Window.partitionBy("source_file", "line_no").orderBy("_f", "_r")
+    pos = pos.withColumns({c: F.lit(None).cast("string") for c in UPLOAD_COLUMNS if c not in raw.columns})
     return (pos.withColumn("copy", F.row_number().over(w).cast("int"))
             .select("source_file", "line_no", "copy", *UPLOAD_COLUMNS))
 

@@ -1,11 +1,12 @@
 """Continuous ingestion: each upload file that lands becomes one ingestion job.
 
-Files land as ``<landing>/<upload>/<name>``; the stream takes them oldest first (up to
-``files_per_trigger`` per micro-batch), parses them inside tasks and runs the batch ingestion
-on their rows against the warehouse plus every committed run. Inside a micro-batch the
-uploads still become one job each, in order, exactly as if they had come one at a time. The k-th upload of a file name is its copy k, counted
-from the committed jobs of earlier uploads (by upload folder), so a replayed micro-batch
-numbers its upload the same way; uploads whose job is already committed are skipped.
+A file's path under the landing folder tells uploads apart. The stream takes them oldest first
+(up to ``files_per_trigger`` per micro-batch), parses them inside tasks and runs the batch
+ingestion on their rows against the warehouse plus every committed run. Inside a micro-batch the
+uploads still become one job each, in order, exactly as if they had come one at a time. The k-th
+upload of a file name is its copy k, counted from the committed jobs of that name. Uploads whose
+job is committed are skipped, so a replayed micro-batch changes nothing; refused files are
+recorded with their reason.
 """
 
 from __future__ import annotations
@@ -15,37 +16,31 @@ from pyspark.sql import functions as F
 
 from clinicflow.plans.ingestion import run_ingestion
 from clinicflow.sources import ingest_store as S
-from clinicflow.sources.upload_files import parse_upload_files, stream_upload_files
+from clinicflow.sources.upload_files import file_status, parse_upload_files, stream_upload_files
 from clinicflow.sources.uploads import UPLOAD_COLUMNS
 from clinicflow.streaming.common import run_available
 
 
-def number_uploads(rows: DataFrame, committed: DataFrame | None) -> DataFrame:
-    """Add ``copy``: earlier committed uploads of the same name, plus the rank inside the batch."""
-    uploads = rows.select("upload", "source_file").distinct()
-    w = Window.partitionBy("source_file").orderBy("upload")
-    ranked = uploads.withColumn("_k", F.row_number().over(w))
-    if committed is not None and "upload" in committed.columns:
-        before = (committed.select("upload", "source_file").distinct().alias("c")
-                  .join(uploads.alias("u"), (F.col("c.source_file") == F.col("u.source_file"))
-                        & (F.col("c.upload") < F.col("u.upload")), "inner")
-                  .groupBy(F.col("u.upload").alias("upload"), F.col("u.source_file").alias("source_file"))
-                  .agg(F.count(F.lit(1)).alias("_prev")))
-        ranked = ranked.join(before, ["upload", "source_file"], "left")
-    else:
-        ranked = ranked.withColumn("_prev", F.lit(0))
-    ranked = ranked.select("upload", "source_file",
-                           (F.coalesce(F.col("_prev"), F.lit(0)) + F.col("_k")).cast("int").alias("copy"))
-    return rows.join(ranked, ["upload", "source_file"], "inner")
-
-
-def ingest_batch(spark: SparkSession, files: DataFrame, landing: str, base_warehouse, root: str) -> None:
-    rows = parse_upload_files(files, landing)
+def number_uploads(uploads: DataFrame, committed: DataFrame | None) -> DataFrame:
+    """Add ``copy`` to new uploads: committed uploads of the same name, plus the rank among the new."""
+    ranked = uploads.withColumn("_k", F.row_number().over(Window.partitionBy("source_file").orderBy("upload")))
+    if committed is None:
+        return ranked.withColumnRenamed("_k", "copy")
+    before = committed.groupBy("source_file").agg(F.max("copy").alias("_prev"))
+    return (ranked.join(before, "source_file", "left")
+            .select("upload", "source_file", (F.coalesce("_prev", F.lit(0)) + F.col("_k")).cast("int").alias("copy")))
+
+
+def ingest_batch(spark: SparkSession, files: DataFrame, landing: str, base_warehouse, root: str, batch_id: int = 0) -> None:
+    """Ingest one listing of files; refused ones go to ``<root>/refused``."""
+    status = file_status(files, landing).checkpoint()
+    status.where("not accepted").write.mode("overwrite").parquet(f"{root}/refused/batch_id={batch_id}")
     committed = S.committed_jobs(spark, root)
-    if committed is not None and "upload" in committed.columns:
-        rows = rows.join(committed.select("upload").distinct(), "upload", "left_anti")
-    rows = number_uploads(rows, committed).checkpoint()
-    uploads = rows.select("source_file", "copy", "upload").distinct()
+    uploads = status.where("accepted").select("upload", "source_file")
+    if committed is not None:
+        uploads = uploads.join(committed.select("upload"), "upload", "left_anti")
+    uploads = number_uploads(uploads, committed).checkpoint()
+    rows = parse_upload_files(files, landing).join(uploads.select("upload", "copy"), "upload").checkpoint()
     run_ingestion(spark, base_warehouse, rows.select("source_file", "line_no", "copy", *UPLOAD_COLUMNS),
                   root, upload_ids=uploads)
 
@@ -55,6 +50,6 @@ def run_ingest_stream(spark: SparkSession, landing: str, base_warehouse, root: s
     files = stream_upload_files(spark, landing, files_per_trigger=files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, landing, base_warehouse, root)
+        ingest_batch(spark, batch, landing, base_warehouse, root, batch_id)
 
     return run_available(files.writeStream.foreachBatch(each), checkpoint, available_now)

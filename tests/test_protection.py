@@ -43,8 +43,8 @@ def test_classification_is_case_sensitive(spark):
 
 
 def test_encryption_roundtrip(spark, tmp_path):
-    key_path = C.write_key_file(str(tmp_path / "key"))
-    other_path = C.write_key_file(str(tmp_path / "other"))
+    key_path = C.write_key_file(spark, str(tmp_path / "key"))
+    other_path = C.write_key_file(spark, str(tmp_path / "other"))
     # Made-up personal data for the test.
     df = spark.createDataFrame([(1, "Ämma Rao", "+91-0123456789", None, "x" * 100), (2, None, "", "a@b.test", "ठाणे")],
                                "patient_id long, patient_name string, phone string, email string, address string")
@@ -62,8 +62,15 @@ def test_encryption_roundtrip(spark, tmp_path):
     assert raw not in plan
 
 
-def test_encrypt_job_writes_table(spark, sf001):
-    out = P.encrypt_patients(spark, sf001)
+@pytest.mark.parametrize("text", ["", "\n \n", "c2hvcnQ=", "not base64 at all!"])
+def test_key_file_must_hold_a_key(spark, tmp_path, text):
+    (tmp_path / "key").write_text(text)
+    with pytest.raises(ValueError, match="32 bytes"):
+        C.read_key(spark, str(tmp_path / "key"))
+
+
+def test_encrypt_job_writes_table(spark, sf001, tmp_path):
+    out = P.encrypt_patients(spark, sf001, C.write_key_file(spark, str(tmp_path / "key")))
     src = spark.read.parquet(os.path.join(sf001, "patient_registry.parquet"))
     assert out.count() == src.count()
     same = out.alias("e").join(src.alias("s"), "patient_id").where(F.col("e.phone") == F.col("s.phone"))
