@@ -92,7 +92,15 @@ def _ending(word: bytes) -> int:
 
 def vocabulary(counts: DataFrame, s: Settings) -> Vocabulary:
     """The part of the counts that every task needs; its size is bounded by ``s.common``."""
-    top = counts.orderBy(F.desc("n"), "word").limit(s.common).toPandas()
+    # Counts in steps of about 4 %; only words above the step that makes them too many are fetched.
+    step = F.floor(16 * F.log2("n"))
+    least, taken = 1 << 40, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        taken += r["count"]
+        if taken > s.common:
+            break
+        least = r["step"]
+    top = counts.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
     learned = s.classes * s.class_words
     endings = np.fromiter(map(_ending, words), np.int64, len(words))
