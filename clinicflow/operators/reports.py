@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import calendar_key_in_range, date_from_key, to_key
@@ -347,3 +347,43 @@ def second_loads(wh, f: VisitFilter | None = None) -> DataFrame:
                  F.sum(F.col("_n") - 1).alias("extra_loads"),
                  F.sum((F.col("_n") - 1) * F.col("total_cost")).cast(MONEY).alias("extra_revenue"))
             .orderBy("hospital_id", "year", "month"))
+
+
+def _visit_date(key: str = "visit_date_id") -> Column:
+    """The day a yyyyMMdd number names; null if there is no such day."""
+    return F.try_to_timestamp(F.col(key).cast("string"), F.lit("yyyyMMdd")).cast("date")
+
+
+def late_arrivals(visits: DataFrame, least_days: int = 30) -> DataFrame:
+    """Per hospital and month, visits loaded ``least_days`` or more days after they took place.
+
+    Delays are few distinct numbers, so their exact percentiles come from counts per delay.
+    """
+    once = visits.select("visit_id", "hospital_id", "visit_date_id", "created_at").distinct()
+    delays = once.withColumn("_day", _visit_date()).where(F.col("_day").isNotNull())
+    delays = delays.withColumn("_d", F.date_diff(F.col("created_at").cast("date"), F.col("_day")))
+    late = F.when(F.col("_d") >= least_days, F.col("_d"))
+    return (delays.withColumn("_late", late)
+            .groupBy("hospital_id", F.year("_day").alias("year"), F.month("_day").alias("month"))
+            .agg(F.count("*").alias("visit_count"), F.count("_late").alias("late_count"), F.min("_late").alias("min_delay_days"),
+                 F.percentile("_late", 0.5).alias("median_delay_days"),
+                 F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _late)").cast("int").alias("p90_delay_days"),
+                 F.max("_late").alias("max_delay_days"))
+            .where("late_count > 0"))
+
+
+def readmissions(visits: DataFrame, hospitals: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per hospital, admissions whose patient is admitted again, anywhere, within the given days.
+
+    A patient's days of admission are put in order; the next one decides. A window holds one row
+    per day at most, however often a patient comes.
+    """
+    stays = (visits.where("visit_type = 'IPD'").withColumn("_day", _visit_date()).where(F.col("_day").isNotNull())
+             .groupBy("patient_id", "_day").agg(F.collect_set("hospital_id").alias("_hospitals")))
+    following = F.lead("_day").over(Window.partitionBy("patient_id").orderBy("_day"))
+    again = stays.withColumn("_again", F.coalesce(F.date_diff(following, "_day") <= within_days, F.lit(False)))
+    counts = (again.select(F.explode("_hospitals").alias("hospital_id"), "_again").groupBy("hospital_id")
+              .agg(F.count("*").alias("admission_count"), F.count_if("_again").alias("readmitted_count")))
+    return (counts.join(hospitals.select("hospital_id", "hospital_name"), "hospital_id", "left")
+            .select("hospital_id", "hospital_name", "admission_count", "readmitted_count",
+                    (F.col("readmitted_count") / F.col("admission_count")).alias("readmission_rate")))

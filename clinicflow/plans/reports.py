@@ -336,3 +336,36 @@ SELECT hospital_id, CAST(visit_date_id // 10000 AS INTEGER) AS year, CAST((visit
        CAST(SUM((n - 1) * total_cost) AS DECIMAL(20,2)) AS extra_revenue
 FROM g GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return R.late_arrivals(_wh(spark, root).visits_raw)
+
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT hospital_id, try_strptime(CAST(visit_date_id AS VARCHAR), '%Y%m%d')::DATE AS day, created_at::DATE AS loaded
+  FROM (SELECT DISTINCT visit_id, hospital_id, visit_date_id, created_at FROM visit_facts)),
+g AS (SELECT hospital_id, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+             CASE WHEN loaded - day >= 30 THEN loaded - day END AS late FROM d WHERE day IS NOT NULL)
+SELECT hospital_id, year, month, COUNT(*) AS visit_count, COUNT(late) AS late_count, MIN(late) AS min_delay_days,
+       quantile_cont(late, 0.5) AS median_delay_days, quantile_disc(late, 0.9) AS p90_delay_days, MAX(late) AS max_delay_days
+FROM g GROUP BY ALL HAVING COUNT(late) > 0
+"""
+
+
+def readmissions(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return R.readmissions(wh.visits_raw, wh.hospitals)
+
+
+READMISSIONS_SQL = """
+WITH a AS (
+  SELECT DISTINCT patient_id, hospital_id, try_strptime(CAST(visit_date_id AS VARCHAR), '%Y%m%d')::DATE AS day
+  FROM visit_facts WHERE visit_type = 'IPD'),
+r AS (SELECT *, EXISTS (SELECT 1 FROM a b WHERE b.patient_id = a.patient_id AND b.day - a.day BETWEEN 1 AND 30) AS again
+      FROM a WHERE day IS NOT NULL)
+SELECT hospital_id, hospital_name, COUNT(*) AS admission_count, COUNT(*) FILTER (WHERE again) AS readmitted_count,
+       COUNT(*) FILTER (WHERE again) / COUNT(*) AS readmission_rate
+FROM r LEFT JOIN hospital_registry USING (hospital_id) GROUP BY ALL
+"""

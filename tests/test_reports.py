@@ -25,6 +25,8 @@ CASES = [
     (P.date_presets, P.DATE_PRESETS_SQL),
     (P.filtered_visits, P.FILTERED_VISITS_SQL),
     (P.second_loads, P.SECOND_LOADS_SQL),
+    (P.late_arrivals, P.LATE_ARRIVALS_SQL),
+    (P.readmissions, P.READMISSIONS_SQL),
 ]
 
 
