@@ -26,8 +26,8 @@ MONEY = "decimal(20,2)"
 VISIT_TYPES = ["OPD", "Emergency", "IPD", "Follow-up"]
 
 
-def filtered_visits(wh, f: VisitFilter | None = None) -> DataFrame:
-    return wh.filtered_visits(f)
+def filtered_visits(wh, f: VisitFilter | None, *columns: str) -> DataFrame:
+    return wh.filtered_visits(f, *columns)
 
 
 def _avg(total: str, count: str):
@@ -40,7 +40,7 @@ def _zero_money(col):
 
 def dashboard_kpis(wh, f: VisitFilter | None = None) -> DataFrame:
     """One row of headline numbers; an empty warehouse gives zeros."""
-    visits = filtered_visits(wh, f).agg(
+    visits = filtered_visits(wh, f, "total_cost").agg(
         F.count(F.lit(1)).alias("total_visits"),
         F.sum("total_cost").cast(MONEY).alias("total_revenue"))
     counts = with_scalars(with_scalars(
@@ -55,13 +55,13 @@ def dashboard_kpis(wh, f: VisitFilter | None = None) -> DataFrame:
 
 
 def visits_by_type(wh, f: VisitFilter | None = None) -> DataFrame:
-    return (filtered_visits(wh, f).groupBy("visit_type")
+    return (filtered_visits(wh, f, "visit_type").groupBy("visit_type")
             .agg(F.count(F.lit(1)).alias("visit_count"))
             .orderBy(F.desc("visit_count"), "visit_type"))
 
 
 def revenue_by_payment(wh, f: VisitFilter | None = None) -> DataFrame:
-    return (filtered_visits(wh, f).groupBy("payment_method")
+    return (filtered_visits(wh, f, "payment_method", "total_cost").groupBy("payment_method")
             .agg(F.sum("total_cost").cast(MONEY).alias("revenue"))
             .orderBy(F.desc("revenue"), "payment_method"))
 
@@ -84,14 +84,14 @@ def disease_analytics(wh, f: VisitFilter | None = None, category: str | None = N
     """Diseases by occurrence; exactly ``category='Oncology'`` forces the top three."""
     if category == "Oncology":
         limit = 3
-    return (_disease_totals(filtered_visits(wh, f), wh, category)
+    return (_disease_totals(filtered_visits(wh, f, "disease_id", "total_cost"), wh, category)
             .orderBy(F.desc("occurrence_count"), F.asc("disease_name"))
             .limit(limit))
 
 
 def disease_analytics_by_state(wh, f: VisitFilter | None = None, limit: int = 5) -> DataFrame:
     """The disease report under a filter for each hospital state, all states in one pass."""
-    visits = filtered_visits(wh, f).where(F.col("disease_id").isNotNull())
+    visits = filtered_visits(wh, f, "hospital_id", "disease_id", "total_cost").where(F.col("disease_id").isNotNull())
     per_pair = (visits.groupBy("hospital_id", "disease_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("total_cost").alias("rev")))
     hospitals = wh.hospitals.where(F.col("state").isNotNull()).select(
@@ -120,7 +120,7 @@ HOSPITAL_SORTS = {
 
 def hospital_totals(wh, f: VisitFilter | None = None) -> DataFrame:
     """Per hospital with visits: distinct patients, visits, revenue and average visit cost."""
-    per_hospital = (filtered_visits(wh, f).groupBy("hospital_id")
+    per_hospital = (filtered_visits(wh, f, "hospital_id", "patient_id", "total_cost").groupBy("hospital_id")
                     .agg(F.count_distinct("patient_id").alias("patient_count"),
                          F.count(F.lit(1)).alias("visit_count"),
                          F.sum("total_cost").cast(MONEY).alias("total_revenue")))
@@ -161,7 +161,7 @@ def _per_patient(visits: DataFrame) -> DataFrame:
 def geo_by_state(wh, f: VisitFilter | None = None) -> DataFrame:
     """Per patient state (null is a group): distinct patients, visits and revenue."""
     patients = wh.patients.select("patient_id", "state")
-    return (_per_patient(filtered_visits(wh, f)).join(patients, "patient_id", "inner")
+    return (_per_patient(filtered_visits(wh, f, "patient_id", "total_cost")).join(patients, "patient_id", "inner")
             .groupBy("state")
             .agg(F.count(F.lit(1)).alias("patient_count"),
                  F.sum("n").alias("visit_count"),
@@ -172,7 +172,7 @@ def geo_by_state(wh, f: VisitFilter | None = None) -> DataFrame:
 def geo_by_city(wh, f: VisitFilter | None = None, limit: int = 20) -> DataFrame:
     """Top patient (city, state) pairs by visits."""
     patients = wh.patients.select("patient_id", "city", "state")
-    return (_per_patient(filtered_visits(wh, f)).join(patients, "patient_id", "inner")
+    return (_per_patient(filtered_visits(wh, f, "patient_id", "total_cost")).join(patients, "patient_id", "inner")
             .groupBy("city", "state")
             .agg(F.count(F.lit(1)).alias("patient_count"),
                  F.sum("n").alias("visit_count"),
@@ -183,7 +183,7 @@ def geo_by_city(wh, f: VisitFilter | None = None, limit: int = 20) -> DataFrame:
 
 def _calendar_visits(wh, f: VisitFilter | None) -> DataFrame:
     """Visits whose date key is a real day of the calendar's span."""
-    return filtered_visits(wh, f).where(calendar_key_in_range(F.col("visit_date_id")))
+    return filtered_visits(wh, f, "hospital_id", "visit_date_id", "total_cost").where(calendar_key_in_range(F.col("visit_date_id")))
 
 
 def monthly_trend(wh, f: VisitFilter | None = None, by_hospital: bool = False) -> DataFrame:
@@ -224,7 +224,7 @@ def _per_doctor(visits: DataFrame, *extra: str) -> DataFrame:
 def specialization_analytics(wh, f: VisitFilter | None = None) -> DataFrame:
     """Per stored specialization: doctors with visits, visits, average cost and revenue."""
     doctors = wh.doctors.select("doctor_id", "specialization")
-    return (_per_doctor(filtered_visits(wh, f)).join(doctors, "doctor_id", "inner")
+    return (_per_doctor(filtered_visits(wh, f, "doctor_id", "total_cost")).join(doctors, "doctor_id", "inner")
             .groupBy("specialization")
             .agg(F.count(F.lit(1)).alias("doctor_count"),
                  F.sum("n").alias("visit_count"),
@@ -237,7 +237,7 @@ def specialization_analytics(wh, f: VisitFilter | None = None) -> DataFrame:
 def visit_type_heatmap(wh, f: VisitFilter | None = None) -> DataFrame:
     """Specialization by visit type counts, one column per visit type (0 when none)."""
     doctors = wh.doctors.select("doctor_id", "specialization")
-    per = (_per_doctor(filtered_visits(wh, f), "visit_type")
+    per = (_per_doctor(filtered_visits(wh, f, "doctor_id", "visit_type", "total_cost"), "visit_type")
            .join(doctors, "doctor_id", "inner"))
     names = {"OPD": "opd", "Emergency": "emergency", "IPD": "ipd", "Follow-up": "follow_up"}
     return (per.groupBy("specialization")
@@ -289,7 +289,7 @@ def date_preset_summary(wh, today: _dt.date, presets=PRESETS) -> DataFrame:
                              F.lit(hi).cast("date").alias("end_date"),
                              F.col(f"n{i}").alias("visit_count"),
                              _zero_money(F.col(f"r{i}")).alias("revenue")))
-    one = wh.visits.agg(*aggs)
+    one = filtered_visits(wh, None, "visit_date_id", "total_cost").agg(*aggs)
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
@@ -299,7 +299,7 @@ def approx_hospital_patients(wh, f: VisitFilter | None = None, rsd: float = 0.01
     The sketch merges map-side, so the shuffle carries one fixed-size sketch per hospital and
     task, whatever the number of patients; repeated rows do not change it.
     """
-    return (filtered_visits(wh, f).groupBy("hospital_id")
+    return (filtered_visits(wh, f, "hospital_id", "patient_id").groupBy("hospital_id")
             .agg(F.count(F.lit(1)).alias("visit_count"),
                  F.approx_count_distinct("patient_id", rsd).cast("double").alias("patient_count_approx"))
             .orderBy("hospital_id"))
@@ -307,7 +307,8 @@ def approx_hospital_patients(wh, f: VisitFilter | None = None, rsd: float = 0.01
 
 def hospital_daily_stats(wh, f: VisitFilter | None = None) -> DataFrame:
     """The hospital-by-day statistics fact: patients, revenue, visit-type counts, occupancy."""
-    return daily_stats_from_visits(filtered_visits(wh, f), wh.hospitals)
+    return daily_stats_from_visits(
+        filtered_visits(wh, f, "hospital_id", "patient_id", "visit_date_id", "visit_type", "total_cost"), wh.hospitals)
 
 
 def daily_stats_from_visits(visits: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -337,7 +338,7 @@ def second_loads(wh, f: VisitFilter | None = None) -> DataFrame:
     per key (no pairs are formed), then a roll-up per (hospital, year, month): visits,
     duplicate groups, extra loads and the revenue they add.
     """
-    groups = (filtered_visits(wh, f).groupBy(*SECOND_LOAD_KEY)
+    groups = (filtered_visits(wh, f, *SECOND_LOAD_KEY).groupBy(*SECOND_LOAD_KEY)
               .agg(F.count(F.lit(1)).alias("_n")))
     return (groups.groupBy("hospital_id",
                            (F.col("visit_date_id") / 10000).cast("int").alias("year"),
@@ -387,3 +388,40 @@ def readmissions(visits: DataFrame, hospitals: DataFrame, within_days: int = 30)
     return (counts.join(hospitals.select("hospital_id", "hospital_name"), "hospital_id", "left")
             .select("hospital_id", "hospital_name", "admission_count", "readmitted_count",
                     (F.col("readmitted_count") / F.col("admission_count")).alias("readmission_rate")))
+
+
+MONTH_SUMS = ["total_revenue", "opd_count", "emergency_count", "ipd_count"]
+
+
+def hospital_monthly_stats(visits: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Hospital statistics per calendar month; a patient seen on two days counts once.
+
+    Every admission is one occupied bed-day, so occupancy is admissions over the month's bed-days.
+    """
+    once = visits.select("visit_id", "hospital_id", "patient_id", "visit_date_id", "visit_type", "total_cost").distinct()
+    months = (once.withColumn("_month", F.trunc(_visit_date(), "month")).where(F.col("_month").isNotNull())
+              .groupBy("hospital_id", "_month")
+              .agg(F.count_distinct("patient_id").alias("total_patients"), F.sum("total_cost").cast(MONEY).alias("total_revenue"),
+                   *(F.count_if(F.col("visit_type") == kind).alias(f"{kind.lower()}_count") for kind in ("OPD", "Emergency", "IPD"))))
+    bed_days = F.col("beds_count") * F.day(F.last_day("_month"))
+    return months.join(hospitals.select("hospital_id", "beds_count"), "hospital_id", "left").select(
+        "hospital_id", F.year("_month").alias("year"), F.month("_month").alias("month"), "total_patients", *MONTH_SUMS,
+        F.when(F.col("beds_count") != 0, F.col("ipd_count") * F.lit(100.0) / bed_days).alias("avg_occupancy_rate"))
+
+
+def monthly_disagreements(monthly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Months whose revenue, visit counts or occupancy differ from the sums of their days."""
+    day = _visit_date("date_id")
+    summed = (daily.where(day.isNotNull()).groupBy("hospital_id", F.year(day).alias("year"), F.month(day).alias("month"))
+              .agg(*(F.sum(c).alias(f"daily_{c}") for c in MONTH_SUMS),
+                   (F.sum("avg_occupancy_rate") / F.day(F.last_day(F.max(day)))).alias("daily_occupancy_rate")))
+    keys = ["hospital_id", "year", "month"]
+    same = F.col("m.hospital_id").eqNullSafe(F.col("d.hospital_id"))
+    for k in keys[1:]:
+        same = same & (F.col(f"m.{k}") == F.col(f"d.{k}"))
+    agree = F.abs(F.coalesce("avg_occupancy_rate", F.lit(-1.0)) - F.coalesce("daily_occupancy_rate", F.lit(-1.0))) < 1e-6
+    for c in MONTH_SUMS:
+        agree = agree & F.col(c).eqNullSafe(F.col(f"daily_{c}"))
+    return (monthly.alias("m").join(summed.alias("d"), same, "full").where(~agree)
+            .select(*(F.coalesce(f"m.{k}", f"d.{k}").alias(k) for k in keys),
+                    *(c for s in MONTH_SUMS for c in (s, f"daily_{s}")), "avg_occupancy_rate", "daily_occupancy_rate"))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.operators import reports as R
 from clinicflow.operators.filters import VisitFilter
+from clinicflow.session import new_work_dir
+from clinicflow.sources import exports
 from clinicflow.sources.warehouse import Warehouse
 
 REPORT_TODAY = _dt.date(2024, 12, 31)
@@ -369,3 +374,54 @@ SELECT hospital_id, hospital_name, COUNT(*) AS admission_count, COUNT(*) FILTER
        COUNT(*) FILTER (WHERE again) / COUNT(*) AS readmission_rate
 FROM r LEFT JOIN hospital_registry USING (hospital_id) GROUP BY ALL
 """
+
+
+def hospital_statistics_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Write monthly hospital statistics, and beside them the months that the daily ones contradict."""
+    wh = _wh(spark, root)
+    path = new_work_dir(spark, "hospital-months")
+    R.hospital_monthly_stats(wh.visits_raw, wh.hospitals).write.parquet(f"{path}/statistics")
+    monthly = spark.read.parquet(f"{path}/statistics")
+    R.monthly_disagreements(monthly, R.hospital_daily_stats(wh)).write.parquet(f"{path}/disagreements")
+    return monthly
+
+
+HOSPITAL_STATISTICS_BY_MONTH_SQL = """
+WITH v AS (
+  SELECT *, try_strptime(CAST(visit_date_id AS VARCHAR), '%Y%m%d')::DATE AS day
+  FROM (SELECT DISTINCT visit_id, hospital_id, patient_id, visit_date_id, visit_type, total_cost FROM visit_facts)),
+m AS (SELECT hospital_id, date_trunc('month', day) AS first_day, COUNT(DISTINCT patient_id) AS total_patients,
+             CAST(SUM(total_cost) AS DECIMAL(20,2)) AS total_revenue, COUNT(*) FILTER (WHERE visit_type = 'OPD') AS opd_count,
+             COUNT(*) FILTER (WHERE visit_type = 'Emergency') AS emergency_count,
+             COUNT(*) FILTER (WHERE visit_type = 'IPD') AS ipd_count
+      FROM v WHERE day IS NOT NULL GROUP BY ALL)
+SELECT hospital_id, CAST(year(first_day) AS INTEGER) AS year, CAST(month(first_day) AS INTEGER) AS month, total_patients,
+       total_revenue, opd_count, emergency_count, ipd_count,
+       100.0 * ipd_count / (nullif(beds_count, 0) * day(last_day(first_day))) AS avg_occupancy_rate
+FROM m LEFT JOIN hospital_registry USING (hospital_id)
+"""
+
+#: Reports that are exported as CSV files, each with the order of its rows.
+CSV_REPORTS = {
+    "diseases": (R.disease_analytics, ["-occurrence_count", "disease_name"]),
+    "hospitals": (R.hospital_analytics, ["-total_revenue", "hospital_id"]),
+    "cities": (R.geo_by_city, ["-visit_count", "city", "state"]),
+    "states": (R.geo_by_state, ["-visit_count", "state"]),
+    "quarters": (R.quarterly_trend, ["year", "quarter"]),
+    "months": (R.monthly_trend, ["year", "month"]),
+    "specializations": (R.specialization_analytics, ["-visit_count", "specialization"]),
+}
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write each analytics report as one CSV file with display headers; return the cells read back."""
+    wh = _wh(spark, root)
+    path = new_work_dir(spark, "report-csv")
+    cells = []
+    for name, (report, order) in CSV_REPORTS.items():
+        rows = report(wh)
+        by = [F.desc(c[1:]) if c[0] == "-" else F.asc(c) for c in order]
+        # A report holds one row per month, state or the like, or a top list: one file suits it.
+        exports.write_report_csv(rows.repartition(1).sortWithinPartitions(*by), name, f"{path}/{name}")
+        cells.append(exports.read_report_cells(spark, name, f"{path}/{name}", rows.schema))
+    return reduce(DataFrame.unionByName, cells)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clinicflow.operators import appends as A
 from clinicflow.operators import quality as Q
 from clinicflow.operators.keys import assign_positions
+from clinicflow.operators.people import merged_people, surviving_records, with_survivors
 from clinicflow.session import new_work_dir
 from clinicflow.sources.uploads import ROW_KEY, UPLOAD_KEY, read_upload_table
 from clinicflow.sources.warehouse import SCHEMAS, Warehouse, conform
@@ -55,11 +56,30 @@ def append_upload_patients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_upload_diseases(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the disease names of all uploads into the catalog."""
+    """Merge the disease names of all uploads into the catalog.
+
+    The merged catalog is written, and beside it how many names were added and skipped.
+    """
     wh = Warehouse.from_inputs(spark, root)
     uploads = assign_positions(read_upload_table(spark, root).select(*UPLOAD_KEY, "disease_name"),
                                UPLOAD_KEY, "ord")
-    return A.merge_catalog(wh.diseases, uploads, "ord")
+    path = new_work_dir(spark, "catalog-merged")
+    A.merge_catalog(wh.diseases, uploads, "ord").write.parquet(f"{path}/disease_catalog")
+    A.merge_counts(wh.diseases, uploads).write.parquet(f"{path}/counts")
+    return spark.read.parquet(f"{path}/disease_catalog")
+
+
+def merge_duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Merge patient records that share a phone or an e-mail.
+
+    Writes the registry with one record per person and the visits under the surviving records.
+    """
+    wh = Warehouse.from_inputs(spark, root)
+    path = new_work_dir(spark, "patients-merged")
+    survivors = surviving_records(wh.patients).checkpoint()
+    wh.patients.join(survivors.where("patient_id = master_id"), "patient_id", "left_semi").write.parquet(f"{path}/patient_registry")
+    with_survivors(wh.visits_raw, survivors).write.parquet(f"{path}/visit_facts")
+    return merged_people(wh.patients, wh.visits_raw, survivors)
 
 
 CHECK_FOREIGN_KEYS_SQL = """

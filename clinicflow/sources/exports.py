@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Display headers of each report's CSV export, in column order.
 REPORT_HEADERS = {
@@ -42,6 +43,24 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def read_report_cells(spark: SparkSession, report: str, path: str, schema: StructType) -> DataFrame:
+    """Cells of a report's single CSV file: ``report, row_no, column_no, header, text_value, number_value``.
+
+    ``schema`` is the report's own. Empty text reads as null. The file is read by one task, since
+    its quoted cells may hold line breaks, so rows are numbered in their order.
+    """
+    rows = read_csv(spark, path, schema).withColumn("_n", F.monotonically_increasing_id() + 1)
+    cells = []
+    for i, (f, header) in enumerate(zip(schema.fields, REPORT_HEADERS[report], strict=True), 1):
+        is_text = isinstance(f.dataType, StringType)
+        text = F.nullif(F.col(f.name), F.lit("")) if is_text else F.lit(None).cast("string")
+        number = F.lit(None).cast("double") if is_text else F.col(f.name).cast("double")
+        cells.append(F.struct(F.lit(i).alias("column_no"), F.lit(header).alias("header"), text.alias("text_value"),
+                              number.alias("number_value")))
+    return (rows.select(F.col("_n").cast("int").alias("row_no"), F.explode(F.array(*cells)).alias("cell"))
+            .select(F.lit(report).alias("report"), "row_no", "cell.*"))
+
+
 def write_report_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write report rows as JSON objects, one per line; money as numbers, nulls kept as null."""
     money = [f.name for f in df.schema.fields if f.dataType.typeName() == "decimal"]

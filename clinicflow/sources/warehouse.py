@@ -72,12 +72,15 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def distinct_visits(visits_raw: DataFrame) -> DataFrame:
-    """One row per ``visit_id``.
+def distinct_visits(visits_raw: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``visit_id``, with the given columns or all.
 
-    Repeated deliveries of a visit are identical rows, so any row of a ``visit_id`` will do;
-    ``dropDuplicates`` plans as a hash aggregate with a map-side partial step.
+    Repeated deliveries of a visit are identical rows, so any row of a ``visit_id`` will do. With
+    named columns the rows are grouped by all of them, which hashes even text; without, a text
+    column that is used later makes Spark sort.
     """
+    if columns:
+        return visits_raw.select("visit_id", *columns).distinct()
     return visits_raw.dropDuplicates(["visit_id"])
 
 
@@ -118,16 +121,16 @@ class Warehouse:
             visits_raw=raw,
         )
 
-    def filtered_visits(self, f=None) -> DataFrame:
-        """Distinct visits passing a filter.
+    def filtered_visits(self, f=None, *columns: str) -> DataFrame:
+        """Distinct visits passing a filter, with the given columns or all.
 
         The filter runs on the stored rows *before* de-duplication: repeats of a visit are
         identical, so the result is the same, and row conditions (date ranges) reach the
         Parquet scan while dimension conditions become semi joins ahead of the shuffle.
         """
         if f is None:
-            return self.visits
-        return distinct_visits(f.apply(self.visits_raw, self))
+            return distinct_visits(self.visits_raw, *columns)
+        return distinct_visits(f.apply(self.visits_raw, self), *columns)
 
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables under their warehouse names (raw visits, repeats kept)."""
@@ -146,8 +149,8 @@ class Warehouse:
         """Write every table with warehouse types under ``root``.
 
         Visit facts are partitioned by the year of their date key, so year-bounded reports
-        prune whole folders, and sorted by (date, hospital) inside each year so Parquet
-        min/max statistics skip row groups for date and hospital predicates.
+        prune whole folders, and dealt to tasks by ranges of (date, hospital) so that many tasks
+        write a year and Parquet min/max statistics skip files for date and hospital predicates.
         """
         paths = {}
         for name, df in self.tables().items():
@@ -156,8 +159,8 @@ class Warehouse:
             writer = typed
             if name == "visit_facts":
                 writer = (typed.withColumn("visit_year", (F.col("visit_date_id") / 10000).cast("int"))
-                          .repartition("visit_year")
-                          .sortWithinPartitions("visit_date_id", "hospital_id")
+                          .repartitionByRange("visit_date_id", "hospital_id", "visit_id")
+                          .sortWithinPartitions("visit_year", "visit_date_id", "hospital_id")
                           .write.partitionBy("visit_year"))
             else:
                 writer = typed.write
