@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import calendar_columns
@@ -152,6 +152,12 @@ def stage_rows(checked: DataFrame, jobs: DataFrame) -> DataFrame:
         F.current_timestamp().alias("processed_at"))
 
 
+def final_status() -> Column:
+    """FAILED when rows failed and none succeeded, else COMPLETED."""
+    return (F.when((F.col("failure_count") > 0) & (F.col("success_count") == 0), F.lit("FAILED"))
+            .otherwise(F.lit("COMPLETED")))
+
+
 def summarize_jobs(staged: DataFrame, jobs: DataFrame) -> DataFrame:
     """Counts and final status per job; jobs without staged rows are COMPLETED with zeros."""
     counts = staged.groupBy("job_id").agg(
@@ -162,9 +168,7 @@ def summarize_jobs(staged: DataFrame, jobs: DataFrame) -> DataFrame:
         "job_id", "source_file", "copy",
         *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
           for c in ("total_records", "success_count", "failure_count")])
-    return out.withColumn(
-        "status", F.when((F.col("failure_count") > 0) & (F.col("success_count") == 0), F.lit("FAILED"))
-                   .otherwise(F.lit("COMPLETED")))
+    return out.withColumn("status", final_status())
 
 
 def job_records(summary: DataFrame, started_at=None) -> DataFrame:

@@ -9,6 +9,7 @@ from clinicflow.functions.dates import parse_upload_date
 from clinicflow.functions.text import canonicalize, normalize_text
 from clinicflow.operators import ingest as I
 from clinicflow.operators.keys import assign_keys
+from clinicflow.operators.receipts import check_files, receipts
 from clinicflow.operators.validation import coerce_and_default, validate_rows
 from clinicflow.session import new_work_dir
 from clinicflow.sources import ingest_store as S
@@ -160,3 +161,12 @@ def upload_row_keys(spark: SparkSession, root: str) -> DataFrame:
     """New visit ids for every upload row, in job order, after the current maximum."""
     wh, uploads = _inputs(spark, root)
     return assign_keys(uploads.select(*ROW_KEY), UPLOAD_KEY, wh.visits_raw, "visit_id", "new_id")
+
+
+def upload_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every landed file. Refusals and failed rows are kept in a table of their own."""
+    files = spark.read.parquet(f"{root}/landed_files.parquet")
+    path = new_work_dir(spark, "receipts") + "/checked"
+    check_files(files).write.parquet(path)
+    answers = receipts(spark.read.parquet(path))
+    return files.select("file_id", "file_name").join(answers, "file_id")

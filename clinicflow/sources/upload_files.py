@@ -18,6 +18,7 @@ import datetime as _dt
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -49,31 +50,25 @@ def split_path(path: str, landing: str) -> tuple[str, str]:
     return rel, rel.partition("/")[2] or rel
 
 
-def parse_csv(content: bytes) -> tuple[list[str], list[list[str | None]], list[int]]:
-    """Header, rows and the line of each; a row counts as one line however many its cells span.
+def csv_records(text: str) -> Iterator[tuple[int, list[str | None]]]:
+    """Each record of a CSV text with its line; a record counts as one line however many its cells span.
 
-    Blank lines count but give no row.
+    Blank lines count but give no record. An unquoted empty cell is null, a quoted one the empty string.
     """
-    text = content.decode("utf-8-sig")
-    # An unquoted empty cell is null; a quoted empty cell ("") is the empty string.
+    csv.field_size_limit(len(text) + 1)
     reader = csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True, strict=False,
                         quoting=csv.QUOTE_NOTNULL)
-    header, rows, lines = None, [], []
-    line = 0
-    while True:
-        line += 1
-        try:
-            record = next(reader)
-        except StopIteration:
-            break
-        if not record or record == [None]:
-            continue
-        if header is None:
-            header = [(h or "").strip() for h in record]
-            continue
-        rows.append(record)
-        lines.append(line)
-    return header or [], rows, lines
+    for line, record in enumerate(reader, start=1):
+        if record and record != [None]:
+            yield line, record
+
+
+def parse_csv(content: bytes) -> tuple[list[str], list[list[str | None]], list[int]]:
+    """Header, rows and the line of each."""
+    records = csv_records(content.decode("utf-8-sig"))
+    _, header = next(records, (0, []))
+    body = list(records)
+    return [(h or "").strip() for h in header], [r for _, r in body], [n for n, _ in body]
 
 
 def _excel_date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -242,5 +237,3 @@ def stream_upload_files(spark: SparkSession, landing: str, files_per_trigger: in
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger)
             .load(landing))
-
-
