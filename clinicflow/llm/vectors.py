@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by learned binary codes.
 
 Iterative quantisation rotates the vectors so that the signs of their components lose as little
-as possible. Close vectors then have codes that agree on some blocks of bits; tables keyed by
-blocks bring them together, and their cosine is taken from the original vectors.
+as possible. Close vectors then agree on all bits of some keys; one table for each key brings them
+together, and their cosine is taken from the original vectors. Larger inputs have longer keys and,
+as these agree less often, more of them.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.common import prepare
 from clinicflow.operators.components import connected_components
-from clinicflow.llm.simhash import block_keys, spanning_pairs
+from clinicflow.llm.simhash import spanning_pairs
 
 #: Vectors that the rotation is fitted on, chosen by hash. All vectors are coded and compared.
 SAMPLE_ROWS = 10_000
-BLOCKS = 8
+#: Share of the pairs right at the least cosine that are to meet in some table. Closer pairs meet more often.
+MEETING = 0.97
+#: Putting a vector into one more table costs as much as comparing it with so many others.
+TABLE_COST = 128
 #: Most vectors of one bucket that a task compares with each other at once.
 GROUP_ROWS = 1024
 
@@ -46,9 +50,29 @@ def learn_rotation(sample: np.ndarray, bits: int = 64, steps: int = 30, seed: in
     return centre, np.hstack(projections)[:, :bits]
 
 
-def codes(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Codes of at most 64 bits as signed numbers."""
-    return np.packbits((vectors - centre) @ projection > 0, axis=1, bitorder="little").view(np.int64).ravel()
+def key_sizes(vectors: int, sample: np.ndarray, centre: np.ndarray, least_cosine: float) -> tuple[int, int]:
+    """Bits of a key and number of tables that compare ``vectors`` of one label at the least cost.
+
+    Whatever the length of the keys, there are as many tables as ``MEETING`` asks for. Keys without
+    bits, which compare all with all, are left where the vectors lie too close to be told apart.
+    """
+    reach = np.quantile(np.linalg.norm(sample - centre, axis=1), np.linspace(0.005, 0.995, 100))
+    # A bit tells two vectors apart as often as a random plane through the centre parts them.
+    apart = 2 / np.pi * np.arcsin(np.minimum(1, np.sqrt(max(0, 2 - 2 * least_cosine)) / np.maximum(2 * reach, 1e-12)))
+    tables = np.arange(1, 257)
+    best = (float(vectors), 0, 1)
+    for bits in range(1, 41):
+        missed = ((1 - (1 - apart) ** bits) ** tables[:, None]).mean(axis=1)
+        enough = tables[missed <= 1 - MEETING]
+        if len(enough):
+            best = min(best, (float(enough[0] * (TABLE_COST + vectors / 2**bits)), bits, int(enough[0])))
+    return best[1:]
+
+
+def table_keys(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray, bits: int, tables: int) -> np.ndarray:
+    """Key of each vector in each table, made of bits that no other table uses."""
+    signs = (vectors - centre) @ projection[:, : bits * tables] > 0
+    return signs.reshape(len(vectors), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
 
 def _compare(least_cosine: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -86,8 +110,8 @@ def _compare(least_cosine: float) -> Callable[[Iterator[pd.DataFrame]], Iterator
             starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]).any(axis=1)])
             begin = 0
             # The last bucket may go on in the next batch.
-            for end, then in zip(starts[1:], [*starts[2:], starts[-1]], strict=True):
-                if end == starts[-1] or then - begin > GROUP_ROWS:
+            for i, end in enumerate(starts[1:], 2):
+                if i == len(starts) or starts[i] - begin > GROUP_ROWS:
                     yield links_of(rest.iloc[begin:end].reset_index(drop=True))
                     begin = end
             rest = rest.iloc[begin:]
@@ -103,7 +127,7 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, label_col:
     Vectors link when their labels are equal and their cosine is at least ``least_cosine``. One
     that is null, zero or of another length than most, holds a null or non-finite component, or
     has no label, links with nothing. Equal vectors are compared once and counted as many. The
-    links returned are exact; a few pairs near the threshold may share no block and be missed.
+    links returned are exact; a few pairs near the threshold may share no key and be missed.
     """
     spark = vectors.sparkSession
     prepare(spark)
@@ -119,25 +143,24 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, label_col:
     sample = distinct.select("unit").orderBy(F.xxhash64("unit")).limit(SAMPLE_ROWS).toPandas()["unit"]
     if len(sample) == 0:
         return marked.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    centre, projection = learn_rotation(np.array(sample.tolist()))
-
-    @F.pandas_udf("bigint")
-    def code(units: pd.Series) -> pd.Series:
-        return pd.Series(codes(np.array(units.tolist()).reshape(len(units), -1), centre, projection))
-
-    coded = distinct.withColumn("code", code("unit")).checkpoint()
-    largest = coded.groupBy("label").count().agg(F.max("count")).first()[0]
-    # Keys grow with the table, so that buckets stay small.
-    agreeing = 1 + (largest > 1 << 15) + (largest > 1 << 23)
-    keyed = coded.select("label", "least", F.array(*block_keys(F.col("code"), BLOCKS, agreeing)).alias("keys"))
-    keyed = keyed.select("*", F.posexplode("keys").alias("table", "key"))
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    sample = np.array(sample.tolist())
+    bits, tables = key_sizes(largest, sample, sample.mean(axis=0), least_cosine)
+    centre, projection = learn_rotation(sample, max(1, bits * tables))
+
+    @F.pandas_udf("array<bigint>")
+    def keys(units: pd.Series) -> pd.Series:
+        return pd.Series(list(table_keys(np.array(units.tolist()).reshape(len(units), -1), centre, projection, bits, tables)))
+
+    coded = distinct.withColumn("keys", keys("unit")).checkpoint()
+    keyed = coded.select("label", "least", F.posexplode("keys").alias("table", "key"))
     buckets = (keyed.groupBy("label", "table", "key").agg(F.count("*").alias("n")).where("n > 1")
                .withColumn("parts", F.when(F.col("n") > GROUP_ROWS, F.ceil(F.col("n") * 2 / GROUP_ROWS)).otherwise(1).cast("long")))
     tiled = (keyed.join(buckets, ["label", "table", "key"]).withColumn("part", F.pmod(F.xxhash64("least"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .withColumn("tile", F.least("part", "other") * (1 << 31) + F.greatest("part", "other")))
     order = ["label", "table", "key", "tile"]
-    meeting = tiled.select(*order, "part", "keys", "least").join(coded.select("least", "unit", "copies"), "least")
+    meeting = tiled.select(*order, "part", "least").join(coded.select("least", "keys", "unit", "copies"), "least")
     found = (meeting.repartition(*order).sortWithinPartitions(*order)
              .mapInPandas(_compare(least_cosine), "a long, b long, links long").checkpoint())
     roots = connected_components(found.select("a", "b"))

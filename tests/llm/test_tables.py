@@ -95,7 +95,11 @@ def test_shards_are_even_and_keep_copies_together(spark, texts):
         assert len(set(together["same"])) <= 8
 
 
-def test_vectors_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("times", [1, 2**7, 2**15])
+def test_vectors_equal_all_pairs(spark, monkeypatch, times):
+    """Also with the longer keys of tables that many times as large."""
+    sizes = vectors.key_sizes
+    monkeypatch.setattr(vectors, "key_sizes", lambda n, *rest: sizes(n * times, *rest))
     monkeypatch.setattr(vectors, "GROUP_ROWS", 100)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(300, 64))
@@ -120,3 +124,21 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
     assert np.mean([got[i]["component"] == root[i] for i in range(len(x))]) > 0.95
     assert vectors.near_duplicates(df.where("id >= 5000"), "id", "v", "label").count() == 8
     assert vectors.near_duplicates(df.where("false"), "id", "v", "label").count() == 0
+
+
+@pytest.mark.parametrize("shift", [0, 1])
+def test_least_similar_pairs_meet_at_any_size(shift):
+    """Pairs right at the least cosine, around the origin or all to one side of it."""
+    rng = np.random.default_rng(4)
+    a, b = rng.normal(size=(2, 4000, 64)) + [[[shift]], [[0]]]
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b = 0.93 * a + (1 - 0.93**2) ** 0.5 * b / np.linalg.norm(b, axis=1)[:, None]
+    lengths = []
+    for n in (5_000, 100_000, 10_000_000):
+        bits, tables = vectors.key_sizes(n, a, a.mean(axis=0), 0.93)
+        rotation = vectors.learn_rotation(a, bits * tables)
+        keys = [vectors.table_keys(x, *rotation, bits, tables) for x in (a, b)]
+        assert (keys[0] == keys[1]).any(axis=1).mean() >= 0.95
+        lengths.append(bits)
+    assert lengths == sorted(set(lengths))
