@@ -28,17 +28,14 @@ ENDINGS = 16
 class Settings:
     """Parameters of the model.
 
-    The network learns from ``share`` of the training texts, but from all while these hold fewer
-    than ``least_tokens``; word counts always cover every training text. ``common`` words travel to
-    every task; counts of rarer ones are joined.
+    The network learns from every training text once, a part of them in each of ``rounds``.
+    ``common`` words travel to every task; counts of rarer ones are joined.
     """
 
     hidden: int = 24
     classes: int = 32
     class_words: int = 32
     common: int = 1 << 17
-    share: float = 1 / 32
-    least_tokens: int = 2_000_000
     rounds: int = 4
     task_tokens: int = 250_000
     lanes: int = 32
@@ -317,12 +314,11 @@ def _mean(pdf: pd.DataFrame) -> pd.DataFrame:
 def train(texts: DataFrame, v: Vocabulary, s: Settings) -> Network:
     """Learn from ``texts (id, text binary)``: tasks train on their own texts, then are averaged.
 
-    Each round goes on from the last average with texts not seen before.
+    Each round goes on from the last average with texts not seen before; together they see all.
     """
     net = Network.initial(v, s)
     sc = texts.sparkSession.sparkContext
     words = sc.broadcast(v)
-    share = min(1.0, max(s.share, s.least_tokens / max(v.tokens, 1)))
     draw = F.pmod(F.xxhash64("id", F.lit(s.seed)), F.lit(1 << 20)) / (1 << 20)
     for turn in range(s.rounds):
         params = net.p
@@ -333,8 +329,8 @@ def train(texts: DataFrame, v: Vocabulary, s: Settings) -> Network:
             if tokens:
                 yield pd.DataFrame({"tokens": [tokens], "params": [_flat(own.p).tobytes()]})
 
-        low, high = share * turn / s.rounds, share * (turn + 1) / s.rounds
-        tasks = max(1, round(v.tokens * (high - low) / s.task_tokens))
+        low, high = turn / s.rounds, (turn + 1) / s.rounds
+        tasks = max(1, round(v.tokens / s.rounds / s.task_tokens))
         learned = texts.where((draw >= low) & (draw < high)).repartition(tasks, "id").mapInPandas(learn, "tokens long, params binary")
         # Averaged in a few groups first, so the driver gets as many rows at any size.
         means = (learned.withColumn("g", F.pmod(F.xxhash64("params"), F.lit(8))).groupBy("g")

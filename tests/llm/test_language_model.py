@@ -94,6 +94,15 @@ def test_state_is_carried_across_windows():
     assert net.score(texts)[1] == pytest.approx(want, rel=1e-4)
 
 
+def test_network_learns_from_every_text(spark):
+    """However many tokens there are: each word stands in one text alone, and its inputs must change."""
+    texts = spark.createDataFrame([(i, bytearray(f"w{i} " * 20, "utf-8")) for i in range(60)], "id long, text binary")
+    s = lm.Settings(hidden=4, classes=8, class_words=8, lanes=1, window=4, task_tokens=10**9)
+    v = replace(lm.vocabulary(lm.word_counts(texts), s), tokens=10**9)
+    change = np.abs(lm.train(texts, v, s).p["input"] - lm.Network.initial(v, s).p["input"]).max(axis=1)
+    assert (change[[v.rank[f"w{i}".encode()] for i in range(60)]] > 1e-4).all()
+
+
 def test_without_texts(spark, scored):
     _, df, _ = scored
     got = lm.score_texts(df.where("id < 3"), "id", "text", df.where("false"), SMALL).collect()
