@@ -1,8 +1,7 @@
 """Sharding documents evenly while copies of a text stay together.
 
-Balanced label propagation: linked documents move towards the shard where most of their
-neighbours are, as far as the shards' quotas allow. Documents without links then fill every shard
-to its exact size.
+Groups of copies are seated whole, largest first, each in the fullest shard that has room for it.
+Documents without copies then fill every shard to its exact size.
 """
 
 from __future__ import annotations
@@ -21,38 +20,52 @@ def _first_beyond(position: Column, bounds: list[int]) -> Column:
     return F.size(F.filter(F.array(*(F.lit(b).cast("long") for b in bounds)), lambda b: b <= position))
 
 
-def _propagate(linked: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
-    """Move the rows of each ``team`` towards the shard that holds most of them.
+def seats(groups: list[tuple[int, int]], want: list[int]) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
+    """Runs ``(size of their groups, begin, end, shard, first slot)``, and the seats left in each shard.
 
-    A team moves as one. When more rows want to enter a shard than it has room for, a share of
-    the teams that fits is let in, chosen by hash; the others try again in the next round.
+    ``groups`` has pairs of a size and how many groups have it; runs count rows in the order of
+    groups by falling size. A group larger than a shard fills whole shards, and its rest is seated
+    like a group. One that finds no room is cut, but only after all others are seated.
     """
-    state = linked.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).checkpoint()
-    for turn in range(rounds):
-        votes = state.groupBy("team", "shard").agg(F.count("*").alias("votes"))
-        size = votes.groupBy("team").agg(F.sum("votes").alias("size"))
-        # One row per shard.
-        room = votes.groupBy("shard").agg((F.lit(quota) - F.sum("votes")).alias("room"))
-        open_ = (votes.join(F.broadcast(room), "shard").join(size, "team")
-                 .where((F.col("votes") == F.col("size")) | (F.col("room") >= F.col("size") - F.col("votes")))
-                 .groupBy("team").agg(F.max_by(F.struct("shard", "room", (F.col("size") - F.col("votes")).alias("entering")),
-                                               F.struct("votes", F.xxhash64("team", "shard"))).alias("to")))
-        wanted = open_.groupBy(F.col("to.shard").alias("shard")).agg(F.sum("to.entering").alias("wanted"))
-        draw = F.pmod(F.xxhash64("team", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        moves = (open_.select("team", "to.*").where("entering > 0").join(F.broadcast(wanted), "shard")
-                 .where(draw * F.col("wanted") < F.col("room")).select("team", F.col("shard").alias("to")))
-        state = (state.join(moves, "team", "left").select("row", "team", F.coalesce("to", "shard").alias("shard"))).checkpoint()
-        if moves.isEmpty():
-            break
-    return state
+    room, runs, whole, late, at = list(want), [], [], [], 0
 
+    def seat(size: int, begin: int, rows: int, shard: int) -> None:
+        runs.append((size, begin, begin + rows, shard, want[shard] - room[shard]))
+        room[shard] -= rows
 
-def assign(docs: DataFrame, id_col: str, text_col: str, shards: int = 40, rounds: int = 5) -> DataFrame:
+    for size, many in sorted(groups, reverse=True):
+        if size <= max(want):
+            whole.append((size, many, size, at))
+            at += size * many
+            continue
+        for _ in range(many):
+            end = at + size
+            while end - at > max(room):
+                full = max(room)
+                seat(size, at, full, room.index(full))
+                at += full
+            whole.append((end - at, 1, size, at))
+            at = end
+    for rows, many, size, begin in sorted(whole, reverse=True):
+        for shard in sorted(range(len(room)), key=room.__getitem__):
+            if fitting := min(many, room[shard] // rows):
+                seat(size, begin, fitting * rows, shard)
+                begin, many = begin + fitting * rows, many - fitting
+        late += [(rows, size, begin + i * rows) for i in range(many)]
+    for rows, size, begin in late:
+        while rows:
+            some = min(rows, max(room))
+            seat(size, begin, some, room.index(max(room)))
+            begin, rows = begin + some, rows - some
+    return runs, room
+
+
+def assign(docs: DataFrame, id_col: str, text_col: str, shards: int = 40) -> DataFrame:
     """``(id, size, text_crc32, shard, slot)`` per row, with row counts at most one apart.
 
-    Documents with equal texts (a null text equals only null texts) are linked. Size is the
-    text's UTF-8 bytes plus 16. ``slot`` numbers a shard's rows from 0. A group larger than half a
-    shard is cut into teams of that size, so one that holds a third of all rows fills whole shards.
+    Documents with equal texts (a null text equals only null texts) stay together. Size is the
+    text's UTF-8 bytes plus 16. ``slot`` numbers a shard's rows from 0. Only groups that no shard has
+    room for are cut; one that holds a third of all rows fills whole shards.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -65,21 +78,19 @@ def assign(docs: DataFrame, id_col: str, text_col: str, shards: int = 40, rounds
     quota = total // shards
     want = [quota + (s < total % shards) for s in range(shards)]
     groups = rows.groupBy("same", "text_crc32", "size").agg(F.count("*").alias("n")).where("n > 1")
-    part = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") * 2 / max(quota, 1)).cast("long"))
-    linked = (rows.join(groups, ["same", "text_crc32", "size"])
-              .select("row", F.xxhash64("same", "text_crc32", "size", part).alias("team")))
-    state = _propagate(linked, shards, quota, rounds)
-    held = {r["shard"]: r["n"] for r in state.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    before = [0, *accumulate(held.get(s, 0) for s in range(shards))]
-    kept = [min(held.get(s, 0), want[s]) for s in range(shards)]
-    numbered = running_total(state.withColumn("one", F.lit(1)), [F.col("shard"), F.col("team"), F.col("row")], "one", "n")
-    first = F.array(*map(F.lit, before))[F.col("shard")]
-    most = F.array(*map(F.lit, want))[F.col("shard")]
-    seated = (numbered.withColumn("slot", F.col("n") - 1 - first).where(F.col("slot") < most)
-              .select("row", "shard", F.col("slot").cast("long").alias("slot")))
+    sizes = [(r["n"], r["many"]) for r in groups.groupBy("n").agg(F.count("*").alias("many")).collect()]
+    runs, left = seats(sizes, want)
+    linked = rows.join(groups.withColumnRenamed("n", "copies"), ["same", "text_crc32", "size"]).withColumn("one", F.lit(1))
+    order = [F.col("copies").desc(), F.col("same"), F.col("text_crc32"), F.col("size"), F.col("row")]
+    numbered = running_total(linked.select("copies", "same", "text_crc32", "size", "row", "one"), order, "one", "n")
+    # Few sizes differ: their sum is at most the number of rows.
+    run = docs.sparkSession.createDataFrame(runs, "copies long, begin long, end long, shard int, first long")
+    seated = (numbered.join(F.broadcast(run), "copies").where((F.col("n") > F.col("begin")) & (F.col("n") <= F.col("end")))
+              .select("row", "shard", (F.col("first") + F.col("n") - 1 - F.col("begin")).alias("slot")))
     placed = rows.drop("same").join(seated, "row", "left").checkpoint()
     # All others go where seats are left, in the order of their rows.
-    free = list(accumulate(w - k for w, k in zip(want, kept, strict=True)))
+    free = list(accumulate(left))
+    kept = [w - k for w, k in zip(want, left, strict=True)]
     loose = running_total(placed.where("shard is null").drop("shard", "slot").withColumn("one", F.lit(1)), [F.col("row")], "one", "n")
     shard = _first_beyond(F.col("n") - 1, free)
     start = F.array(*(F.lit(k - f) for k, f in zip(kept, [0, *free], strict=False)))[F.col("shard")]

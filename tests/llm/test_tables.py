@@ -74,6 +74,7 @@ def test_revisits_equal_looking_back_one_by_one(spark):
 
 @pytest.mark.parametrize("texts", [
     [None, ""] * 20 + ["same"] * 400 + [f"pair{i // 2}" for i in range(300)] + [f"own{i}" for i in range(437)],
+    [f"group{i % 14}" for i in range(700)] + [f"large{i % 4}" for i in range(360)] + [f"own{i}" for i in range(440)],
     ["copy"] * 900, ["a", "a", None], []])
 def test_shards_are_even_and_keep_copies_together(spark, texts):
     df = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "id long, text string, shard int, same string")
@@ -92,7 +93,8 @@ def test_shards_are_even_and_keep_copies_together(spark, texts):
     if len(texts) > 1000:
         pairs = [s for t, s in together.items() if t and t.startswith("pair")]
         assert sum(len(set(s)) == 1 for s in pairs) >= 0.95 * len(pairs)
-        assert len(set(together["same"])) <= 8
+        # A group takes no more shards than it fills.
+        assert all(len(set(s)) == -(-len(s) // max(counts)) for s in together.values())
 
 
 @pytest.mark.parametrize("times", [1, 2**7, 2**15])
