@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.common import last_before
+from clinicflow.session import shared_dir
 
 #: Header fields that a "not modified" answer updates; all others describe the stored body.
 UPDATED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -49,21 +50,26 @@ def resolve(records: DataFrame) -> DataFrame:
     response. Responses of the same instant are not earlier. One URL's captures may fill many
     tasks: they are dealt out by range of URL and time.
     """
-    slim = records.where(F.col("type").isin("response", "revisit")).select(
-        "record_id", "type", canonical_url("url").alias("url"), "captured_at",
+    shared_dir(records.sparkSession)
+    # The checkpoint fixes the rows' places, so they can be numbered by them. Ids may be null or repeated.
+    rows = (records.where(F.col("type").isin("response", "revisit")).select("record_id", "type", "url", "captured_at", "headers")
+            .checkpoint().withColumn("row", F.monotonically_increasing_id()))
+    slim = rows.select(
+        "row", "record_id", "type", canonical_url("url").alias("url"), "captured_at",
         F.regexp_replace(_header("headers", "etag"), "^W/", "").alias("etag"),
         _header("headers", "last-modified").alias("modified"))
     usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
-    response = F.when((F.col("type") == "response") & usable, F.struct("url", "record_id", "etag", "modified"))
-    order = [F.col("url"), F.col("captured_at"), F.col("type").desc(), F.col("record_id")]
+    response = F.when((F.col("type") == "response") & usable, F.struct("url", "row", "record_id", "etag", "modified"))
+    order = [F.col("url"), F.col("captured_at"), F.col("type").desc(), F.col("record_id"), F.col("row")]
     seen = last_before(slim, order, response, "last").where("type = 'revisit'")
     last = F.when(usable & (F.col("last.url") == F.col("url")), F.col("last"))
     same = F.coalesce(F.col("etag") == last["etag"], F.col("modified") == last["modified"])
     status = (F.when(last.isNull(), "missing").when(same.isNull(), "unverified").when(same, "resolved").otherwise("mismatch"))
-    judged = seen.select("record_id", "url", status.alias("status"), F.when(same, last["record_id"]).alias("response_id"))
+    judged = seen.select("row", "record_id", "url", status.alias("status"), F.when(same, last["record_id"]).alias("response_id"),
+                         F.when(same, last["row"]).alias("source"))
     # Headers are fetched only now, so that the sweep carries validators alone.
-    bodies = records.where("type = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("original"))
-    updates = records.where("type = 'revisit'").select("record_id", F.col("headers").alias("update"))
-    return (judged.join(updates, "record_id").join(bodies, "response_id", "left")
+    bodies = rows.where("type = 'response'").select(F.col("row").alias("source"), F.col("headers").alias("original"))
+    updates = rows.where("type = 'revisit'").select("row", F.col("headers").alias("update"))
+    return (judged.join(updates, "row").join(bodies, "source", "left")
             .select("record_id", "url", "status", "response_id",
-                    F.when(F.col("response_id").isNotNull(), _merged(F.col("original"), F.col("update"))).alias("headers")))
+                    F.when(F.col("source").isNotNull(), _merged(F.col("original"), F.col("update"))).alias("headers")))

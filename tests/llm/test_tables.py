@@ -72,6 +72,16 @@ def test_revisits_equal_looking_back_one_by_one(spark):
             assert sum(h["name"] == "Set-Cookie" for h in r["headers"]) == 2
 
 
+def test_each_revisit_row_is_resolved_once(spark):
+    """Also when ids are null or repeated."""
+    day = [datetime.datetime(2024, 1, d) for d in (1, 2)]
+    rows = [(1, "response", "a.com", day[0], [("ETag", "a")])] * 2 + [(i, "revisit", "a.com", day[1], [("ETag", "a")]) for i in (2, 2, None, None, 3)]
+    df = spark.createDataFrame(rows, "record_id long, type string, url string, captured_at timestamp, headers array<struct<name:string,value:string>>")
+    got = revisits.resolve(df).collect()
+    assert Counter(r["record_id"] for r in got) == {2: 2, None: 2, 3: 1}
+    assert all((r["status"], r["response_id"], len(r["headers"])) == ("resolved", 1, 1) for r in got)
+
+
 @pytest.mark.parametrize("texts", [
     [None, ""] * 20 + ["same"] * 400 + [f"pair{i // 2}" for i in range(300)] + [f"own{i}" for i in range(437)],
     [f"group{i % 14}" for i in range(700)] + [f"large{i % 4}" for i in range(360)] + [f"own{i}" for i in range(440)],
