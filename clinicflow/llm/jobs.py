@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import language_model, mixing, outliers, packing, sharding, simhash, toxicity, url_rules, vectors
+from clinicflow.llm import (language_model, mixing, outliers, packing, search, sharding, simhash, toxicity, url_rules,
+                            vectors)
 from clinicflow.llm.common import crc_bucket, prepare, word_count
 
 #: Host, path and verdict of the rules for pages.
@@ -91,3 +92,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = crc_bucket("doc_id", 7) == 2
     scored = language_model.score_texts(docs, "doc_id", "text", docs.where(~held_out)).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, by ranked search for its terms."""
+    found = search.rank(_table(spark, root, "documents"), "doc_id", "text", _table(spark, root, "benchmark"), "item_id", "text")
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
