@@ -7,102 +7,20 @@ Each exchange fills a fuller sequence further, so the sum of squared fills grows
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.models import Model
 
 from clinicflow.llm.common import prepare, text_bytes
+from clinicflow.llm.tokens import WordEncoder, tokenizer_path
 
 #: Pieces packed together by one task. Each group leaves at most one sequence part empty.
 GROUP_PIECES = 50_000
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 200_000
-
-
-#: ASCII letters and then punctuation: always these two pieces, the first in lower case.
-_SIMPLE_WORD = re.compile(rb"([A-Za-z]+)([!-/:-@\[-`{-~]*)").fullmatch
-
-
-class _Pieces(dict):
-    """Ids of the pieces that the tokenizer's model sees, found when first asked for."""
-
-    def __init__(self, model: Model):
-        self._model = model
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array([t.id for t in self._model.tokenize(piece)], "<u4").tobytes()
-        return ids
-
-
-class WordEncoder:
-    """Token ids of texts under a tokenizer that drops white space, word by word.
-
-    No token spans white space, so a text's ids are those of its words, and frequent words are
-    looked up. New words go through the tokenizer's own steps, its model once for each distinct
-    piece. Ids are kept as little-endian unsigned 32-bit numbers.
-    """
-
-    _made: dict[str, WordEncoder] = {}
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._pieces = _Pieces(self._tokenizer.model)
-        self._ids: dict[bytes, bytes] = {}
-
-    @classmethod
-    def of(cls, path: str) -> WordEncoder:
-        """One encoder per worker process, so that its memory of words lasts over tasks."""
-        if path not in cls._made:
-            cls._made[path] = cls(path)
-        return cls._made[path]
-
-    def _learn(self, words: list[bytes]) -> None:
-        rest = []
-        for w in words:
-            if simple := _SIMPLE_WORD(w):
-                letters, marks = simple.groups()
-                self._ids[w] = self._pieces[letters.lower().decode()] + (self._pieces[marks.decode()] if marks else b"")
-            else:
-                rest.append(w)
-        if rest:
-            self._learn_any(rest)
-
-    def _learn_any(self, words: list[bytes]) -> None:
-        text = b" ".join(words)
-        plain = self._tokenizer.normalizer.normalize_str(text.decode())
-        ends = np.cumsum([len(w) + 1 for w in plain.split(" ")])
-        if len(ends) != len(words) or any(s in text for s in self._special):
-            # White space beyond ASCII inside a word, or special tokens: rare, so one by one.
-            for w in words:
-                ids = self._tokenizer.encode(w.decode(), add_special_tokens=False).ids
-                self._ids[w] = np.array(ids, "<u4").tobytes()
-            return
-        found = self._tokenizer.pre_tokenizer.pre_tokenize_str(plain)
-        ids = [self._pieces[piece] for piece, _ in found]
-        cuts = np.searchsorted([start for _, (start, _) in found], ends).tolist()
-        for w, begin, end in zip(words, [0, *cuts], cuts):
-            self._ids[w] = b"".join(ids[begin:end])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text, four bytes each."""
-        split = [t.split() for t in texts]
-        for known in (self._ids, self._pieces):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-        new = list(set().union(*split) - self._ids.keys())
-        for at in range(0, len(new), 2000):
-            self._learn(new[at : at + 2000])
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
 
 def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -152,44 +70,55 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """Exchange items between bins until the emptiest cannot be emptied further."""
+    """Exchange items between bins to empty as many as possible, each in turn from the emptiest."""
     bins = bins.copy()
     room = capacity - np.bincount(bins, lengths).astype(np.int64)
     fewest = -(-int(lengths.sum()) // capacity)
-    while (room < capacity).sum() > fewest:
-        donor = int(np.argmax(np.where(room < capacity, room, -1)))
-        if not _drain(lengths, bins, room, donor, capacity):
-            break
+    tried = np.zeros(len(room), bool)
+    while (room < capacity).sum() > fewest and (left := (room < capacity) & (room > 0) & ~tried).any():
+        donor = int(np.argmax(np.where(left, room, -1)))
+        tried[donor] = True
+        _drain(lengths, bins, room, donor, capacity)
     return np.unique(bins, return_inverse=True)[1]
 
 
-def _drain(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, donor: int, capacity: int) -> bool:
-    """Empty one bin by moves and exchanges that each leave it emptier; whether that succeeded."""
+def _leaving(lengths: np.ndarray, own: np.ndarray) -> Iterator[list[int]]:
+    """One item of a bin, then two, longest first. Equal lengths are interchangeable, so each stands once."""
+    own = own[np.argsort(-lengths[own], kind="stable")]
+    _, first, count = np.unique(-lengths[own], return_index=True, return_counts=True)
+    yield from ([int(own[i])] for i in first)
+    for (i, n), (j, _) in combinations_with_replacement(zip(first, count), 2):
+        if i != j or n > 1:
+            yield [int(own[i]), int(own[j] if i != j else own[i + 1])]
+
+
+def _drain(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, donor: int, capacity: int) -> None:
+    """Empty one bin, as far as it goes, by moves and exchanges that each leave it emptier.
+
+    Items only go to bins that are at least as full, so each step raises the sum of squared fills.
+    """
     while (own := np.flatnonzero(bins == donor)).size:
-        others = np.flatnonzero((room[bins] > 0) & (bins != donor))
-        own = own[np.argsort(-lengths[own], kind="stable")]
-        for out in [(i,) for i in own] + list(combinations(own[:40], 2)):
-            size = int(lengths[list(out)].sum())
-            fits = np.flatnonzero((room >= size) & (room < capacity) & (np.arange(len(room)) != donor))
-            if fits.size:
-                target, back = int(fits[np.argmin(room[fits])]), None
-            else:
-                gain = size - lengths[others]
-                gain[(gain > room[bins[others]]) | (gain < 1)] = 0
-                if not gain.any():
-                    continue
-                back = int(others[np.argmax(gain)])
-                target = int(bins[back])
-            moved = size - (int(lengths[back]) if back is not None else 0)
-            bins[list(out)] = target
-            if back is not None:
-                bins[back] = donor
-            room[target] -= moved
-            room[donor] += moved
-            break
+        free = np.where(room <= room[donor], room, 0)
+        free[donor] = 0
+        others = np.flatnonzero(free[bins] > 0)
+        # An item makes way for anything longer that its bin has room for.
+        size, most = lengths[others], lengths[others] + free[bins[others]]
+        makes_way = np.cumsum(np.bincount(size + 1, minlength=capacity + 2) - np.bincount(most + 1, minlength=capacity + 2)) > 0
+        makes_way[: free.max() + 1] = True
+        out = next((x for x in _leaving(lengths, own) if (n := int(lengths[x].sum())) <= capacity and makes_way[n]), None)
+        if out is None:
+            return
+        moved = int(lengths[out].sum())
+        if moved <= free.max():
+            target = int(np.argmin(np.where(free >= moved, free, capacity + 1)))
         else:
-            return False
-    return True
+            back = int(others[np.argmin(np.where((size < moved) & (most >= moved), size, capacity + 1))])
+            target = int(bins[back])
+            moved -= int(lengths[back])
+            bins[back] = donor
+        bins[out] = target
+        room[target] -= moved
+        room[donor] += moved
 
 
 def _pack(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -213,8 +142,7 @@ def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str | None = No
     sequence are cut. Columns: id, piece, start, length, ids_crc32, sequence_id, offset.
     """
     prepare(docs.sparkSession)
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    cut = pieces(docs, id_col, text_col, path, capacity, end_id).checkpoint()
+    cut = pieces(docs, id_col, text_col, tokenizer_path(tokenizer), capacity, end_id).checkpoint()
     packs = -(-cut.count() // GROUP_PIECES) or 1
     # The checkpoint fixes the rows' places, so their numbers stay the same when a task is redone.
     numbered = cut.withColumn("row", F.monotonically_increasing_id())

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinicflow.llm import mixing, outliers, packing, simhash, toxicity
+from clinicflow.llm import mixing, outliers, packing, simhash, tokens, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, _x int, root string, size string"
@@ -201,6 +201,6 @@ def test_word_encoder_equals_the_tokenizer():
     letters = list("abzAZ09éÉßñİΣς'\u0301\u00a0\u2028\x1c.,!<|>-_ \n\t") + ["'s", "'re", "<|endoftext|>"]
     texts = ["".join(rng.choice(letters, rng.integers(0, 40))) for _ in range(3000)]
     want = Tokenizer.from_file(TOKENIZER)
-    got = packing.WordEncoder(TOKENIZER).encode([t.encode() for t in texts])
+    got = tokens.WordEncoder(TOKENIZER).encode([t.encode() for t in texts])
     for text, ids in zip(texts, got):
         assert np.frombuffer(ids, "<u4").tolist() == want.encode(text, add_special_tokens=False).ids, repr(text)
