@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import (language_model, mixing, outliers, packing, search, sharding, simhash, toxicity, url_rules,
-                            vectors)
+from clinicflow.llm import (filling, language_model, mixing, outliers, packing, search, sharding, simhash, toxicity,
+                            url_rules, vectors)
 from clinicflow.llm.common import crc_bucket, prepare, word_count
 
 #: Host, path and verdict of the rules for pages.
@@ -98,3 +98,9 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents most like each benchmark item, by ranked search for its terms."""
     found = search.rank(_table(spark, root, "documents"), "doc_id", "text", _table(spark, root, "benchmark"), "item_id", "text")
     return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def filled_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens, or a power of two, without padding."""
+    found = filling.pack(_table(spark, root, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
