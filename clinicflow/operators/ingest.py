@@ -59,17 +59,17 @@ def valid_in_order(checked: DataFrame) -> DataFrame:
     return assign_positions(valid, UPLOAD_KEY, "ord")
 
 
-def resolve_all(valid: DataFrame, wh) -> DataFrame:
-    """Resolve hospital, doctor, disease and patient ids of ordered valid rows.
+def resolve_all(valid: DataFrame, wh, wanted: tuple[str, ...] = ("hospital", "doctor", "disease", "patient")) -> DataFrame:
+    """Resolve the ids of ordered valid rows, in the order given; doctors need hospitals first.
 
-    Adds ``hospital_id``, ``doctor_id``, ``disease_id``, ``patient_id`` and a ``*_created``
-    flag for each. Each step is checkpointed to keep the plan short.
+    Adds ``<name>_id`` and ``<name>_created`` for each. Each step is checkpointed to keep the plan short.
     """
+    steps = {"hospital": (RS.resolve_hospitals, wh.hospitals), "doctor": (RS.resolve_doctors, wh.doctors),
+             "disease": (RS.resolve_diseases, wh.diseases), "patient": (RS.resolve_patients, wh.patients)}
     cur = valid.withColumn("hospital_type", coerced_columns()["hospital_type"])
-    cur = RS.resolve_hospitals(cur, wh.hospitals).withColumnRenamed("created", "hospital_created").checkpoint()
-    cur = RS.resolve_doctors(cur, wh.doctors).withColumnRenamed("created", "doctor_created").checkpoint()
-    cur = RS.resolve_diseases(cur, wh.diseases).withColumnRenamed("created", "disease_created").checkpoint()
-    cur = RS.resolve_patients(cur, wh.patients).withColumnRenamed("created", "patient_created").checkpoint()
+    for name in wanted:
+        find, table = steps[name]
+        cur = find(cur, table).withColumnRenamed("created", f"{name}_created").checkpoint()
     return cur
 
 

@@ -55,9 +55,10 @@ def ingest_visit_uploads(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("job_id"))
 
 
-def _planned(spark, root) -> I.IngestResult:
+def _resolved(spark: SparkSession, root: str, *wanted: str) -> DataFrame:
+    """Valid upload rows with the ids asked for, and no others."""
     wh, uploads = _inputs(spark, root)
-    return I.ingest(wh, uploads)
+    return I.resolve_all(I.valid_in_order(I.checked_rows(uploads).checkpoint()), wh, wanted)
 
 
 def _append(spark: SparkSession, df: DataFrame, table: str) -> None:
@@ -67,30 +68,30 @@ def _append(spark: SparkSession, df: DataFrame, table: str) -> None:
 
 def resolve_patients(spark: SparkSession, root: str) -> DataFrame:
     """Each valid row's patient; those created are appended to the patient table."""
-    r = _planned(spark, root)
-    _append(spark, r.patients, "patient_registry")
-    return r.resolved.select(*ROW_KEY, "patient_id", F.col("patient_created").alias("created"))
+    rows = _resolved(spark, root, "patient")
+    _append(spark, I.new_patients(rows), "patient_registry")
+    return rows.select(*ROW_KEY, "patient_id", F.col("patient_created").alias("created"))
 
 
 def resolve_hospitals(spark: SparkSession, root: str) -> DataFrame:
     """Each valid row's hospital; those created are appended to the hospital table."""
-    r = _planned(spark, root)
-    _append(spark, r.hospitals, "hospital_registry")
-    return r.resolved.select(*ROW_KEY, "hospital_id", F.col("hospital_created").alias("created"))
+    rows = _resolved(spark, root, "hospital")
+    _append(spark, I.new_hospitals(rows), "hospital_registry")
+    return rows.select(*ROW_KEY, "hospital_id", F.col("hospital_created").alias("created"))
 
 
 def resolve_doctors(spark: SparkSession, root: str) -> DataFrame:
     """Each valid row's doctor; those created are appended to the doctor table."""
-    r = _planned(spark, root)
-    _append(spark, r.doctors, "doctor_registry")
-    return r.resolved.select(*ROW_KEY, "doctor_id", F.col("doctor_created").alias("created"))
+    rows = _resolved(spark, root, "hospital", "doctor")
+    _append(spark, I.new_doctors(rows), "doctor_registry")
+    return rows.select(*ROW_KEY, "doctor_id", F.col("doctor_created").alias("created"))
 
 
 def resolve_diseases(spark: SparkSession, root: str) -> DataFrame:
     """Each valid row's disease; those created are appended to the catalog."""
-    r = _planned(spark, root)
-    _append(spark, r.diseases, "disease_catalog")
-    return r.resolved.select(*ROW_KEY, "disease_id", F.col("disease_created").alias("created"))
+    rows = _resolved(spark, root, "disease")
+    _append(spark, I.new_diseases(rows), "disease_catalog")
+    return rows.select(*ROW_KEY, "disease_id", F.col("disease_created").alias("created"))
 
 
 def ensure_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +111,8 @@ def stage_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_visit_facts(spark: SparkSession, root: str) -> DataFrame:
     """Each valid row's visit fact, appended to the fact table."""
-    facts = _planned(spark, root).facts
+    wh, uploads = _inputs(spark, root)
+    facts = I.ingest(wh, uploads).facts
     _append(spark, facts, "visit_facts")
     return facts.drop("created_at")
 

@@ -1,6 +1,7 @@
 """Upload cleaning, validation and ingestion."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -118,6 +119,42 @@ def test_patient_matching_is_order_dependent(spark):
     assert got == {2: (1, True), 3: (1, False), 4: (2, True), 5: (1, False), 6: (3, True), 7: (4, True)}
 
 
+@pytest.mark.parametrize("block", [RS.BLOCK_ROWS, 150, 10])
+def test_patients_along_chains_and_crowds(spark, monkeypatch, block):
+    """Made-up contacts: a chain of 1,000 rows, a phone that many share, and rows at random, in any order."""
+    monkeypatch.setattr(RS.first_owners, "__defaults__", (block,))
+    rng = random.Random(block)
+    chain = 1000 if block > 100 else 40
+    contacts = [(f"p{i // 2}", f"e{(i + 1) // 2}") for i in range(chain)]
+    contacts += [("crowd", rng.choice(["", f"x{i % 50}"])) for i in range(300)] + [("", None)] * 5
+    contacts += [(f"q{rng.randrange(80)}", f"f{rng.randrange(80)}") for _ in range(300)]
+    tail = contacts[chain:]
+    rng.shuffle(tail)
+    contacts[chain:] = tail
+    rows = [(i + 1, *c, 1) for i, c in enumerate(contacts)]
+    known = [(7, " P3 ", None), (9, None, "F5"), (8, "q7", "f5"), (10, "", "")]
+    got = RS.resolve_patients(spark.createDataFrame(rows, "ord long, phone string, email string, owner int"),
+                              spark.createDataFrame(known, "patient_id long, phone string, email string")).collect()
+    names = {c: "" for c in ("hospital_name", "hospital_state", "state", "doctor_name", "disease_name")}
+    want = resolve_in_order([dict(names, source_file="", line_no=i, copy=1, phone=p, email=e) for i, p, e, _ in rows],
+                            [dict(zip(("patient_id", "phone", "email"), k)) for k in known], [], [], [])
+    assert {r.ord: (r.patient_id, r.created) for r in got} == {k[1]: v[:2] for k, v in want.items()}
+
+
+def test_created_rows_are_appended(spark, sf001, tmp_path, monkeypatch):
+    """What the jobs write is read back: one row for each new id, and facts for all valid rows."""
+    monkeypatch.setattr(P, "new_work_dir", lambda spark, name: str(tmp_path))
+    for job, table, key in ((P.resolve_patients, "patient_registry", "patient_id"), (P.resolve_hospitals, "hospital_registry", "hospital_id"),
+                            (P.resolve_doctors, "doctor_registry", "doctor_id"), (P.resolve_diseases, "disease_catalog", "disease_id")):
+        created = [r[key] for r in job(spark, sf001).where("created").select(key).collect()]
+        written = [r[key] for r in spark.read.parquet(f"{tmp_path}/{table}").select(key).collect()]
+        assert created and sorted(created) == sorted(written), table
+    facts = P.load_visit_facts(spark, sf001).select("visit_id", "patient_id", "total_cost").collect()
+    assert sorted(facts) == sorted(spark.read.parquet(f"{tmp_path}/visit_facts").select("visit_id", "patient_id", "total_cost").collect())
+    days = P.ensure_dates(spark, sf001).select("date_id").collect()
+    assert sorted(days) == sorted(spark.read.parquet(f"{tmp_path}/date_dimension").select("date_id").collect())
+
+
 def test_hospital_keys(spark):
     df = frame(spark, [dict(hospital_name="Alpha", hospital_state="S1"), dict(hospital_name="ALPHA ", hospital_state="s1"),
                        dict(hospital_name="Alpha", hospital_state="S2"), dict(hospital_name="Beta", hospital_state="", state="S3")])
