@@ -2,21 +2,15 @@
 
 Each request gets a rule by the first matching path pattern. Per (client, endpoint) a window
 opens at the first request with no open window and covers [start, start + window] inclusive;
-inside it requests are allowed while fewer than the rule's limit were allowed. Window
-boundaries depend only on timestamps, and a gap longer than the window always starts a new
-one, so each client-endpoint stream is cut at such gaps into bursts that are folded
-independently (in parallel) with vectorised pandas code. A client that is never idle for a
-whole window forms one long burst, which one task folds in a single sorted pass.
+inside it requests are allowed while fewer than the rule's limit were allowed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.session import ship_package
+from clinicflow.session import shared_dir
 
 # Quota rules, first match wins: (rule, path substrings, limit, window minutes). The match is
 # case-sensitive on the stored path; the last rule is the default.
@@ -28,8 +22,6 @@ QUOTA_RULES = [
 ]
 DEFAULT_RULE = ("default", 100, 15)
 
-DECISION_SCHEMA = "event_id long, allowed boolean, remaining int"
-
 
 def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event_id (a repeated delivery is an identical row)."""
@@ -61,93 +53,87 @@ def with_client(log: DataFrame) -> DataFrame:
     return log.withColumn("client", F.coalesce(F.col("user_id").cast("string"), F.col("ip_address")))
 
 
-def fold_bursts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide every burst in a frame; bursts are independent, each is folded in time order.
+KEY = ["client", "endpoint"]
+
+
+def window_starts(events: DataFrame) -> DataFrame:
+    """The requests that open a window: ``(client, endpoint, cell, start_us, start_id)``.
+
+    ``events`` are distinct requests with ``ts_us`` and ``span_us``, the window's length. A request
+    opens a window if none is open, so windows depend on each other along a client's whole history.
+    They are found without going through it in order:
+
+    * time is cut in cells as long as a window, so a cell holds one start at most;
+    * a request after a pause longer than a window always opens one;
+    * every request points to the first one after the window that it would open. Following the
+      pointers from the known starts finds as many again, and joining the pointers with themselves
+      doubles their reach, so the passes grow with the logarithm of the longest run of windows.
 
-    Windows are found per burst with a binary search for each window's end, so the Python
-    loop runs once per window, and ranks inside windows are computed with array operations.
+    No task holds more of a client's requests than those of two windows.
     """
-    pdf = pdf.sort_values(["client", "endpoint", "burst", "ts_us", "event_id"], kind="mergesort")
-    ts = pdf["ts_us"].to_numpy()
-    limit = pdf["quota_limit"].to_numpy().astype(np.int64)
-    span = pdf["window_minutes"].to_numpy().astype(np.int64) * 60_000_000
-    group = pd.MultiIndex.from_frame(pdf[["client", "endpoint", "burst"]]).factorize()[0] if len(pdf) else np.array([], int)
-    n = len(ts)
-    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if n else np.array([], int)
-    ends = np.r_[starts[1:], n] if n else np.array([], int)
-    window_first = np.empty(n, dtype=np.int64)
-    for a, b in zip(starts, ends):
-        i = a
-        while i < b:
-            end = a + np.searchsorted(ts[a:b], ts[i] + span[i], side="right")
-            window_first[i:end] = i
-            i = end
-    rank = np.arange(n) - window_first
-    allowed = rank < limit
-    remaining = np.where(allowed, limit - rank - 1, 0)
-    return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "allowed": allowed,
-                         "remaining": remaining.astype("int32")})
-
-
-DAY_US = 86_400_000_000
-
-
-def bursts(events: DataFrame) -> DataFrame:
-    """Number the bursts of each (client, endpoint): a new burst starts after a gap > window.
-
-    Gaps are found inside (client, endpoint, day) partitions; the first request of a day is
-    compared with the previous active day's last request through a per-day summary table
-    (one row per client, endpoint and day). Burst numbers are the running count of burst
-    starts: earlier days' counts from the summary plus the running count inside the day. No
-    window ever holds more than one day of one client's requests.
+    spark = events.sparkSession
+    shared_dir(spark)
+    at = F.struct("ts_us", "event_id")
+    e = events.select(*KEY, "event_id", "ts_us", "span_us", F.floor(F.col("ts_us") / F.col("span_us")).alias("cell"))
+    by_cell = Window.partitionBy(*KEY).orderBy("cell")
+    first = e.groupBy(*KEY, "cell").agg(F.min(at).alias("first"), F.max("ts_us").alias("last"))
+    cells = first.select(*KEY, "cell", F.lag("last").over(by_cell).alias("before"),
+                         # The first request beyond the next cell.
+                         F.when(F.lead("cell").over(by_cell) > F.col("cell") + 1, F.lead("first").over(by_cell))
+                          .otherwise(F.lead("first", 2).over(by_cell)).alias("beyond"))
+    # A request's window ends in the next cell, so its end is sorted among that cell's requests.
+    asked = e.select(*KEY, "event_id", F.col("cell").alias("own"), "ts_us", "span_us", (F.col("cell") + 1).alias("cell"),
+                     (F.col("ts_us") + F.col("span_us")).alias("t"), F.lit(0).alias("kind"))
+    there = e.select(*KEY, "event_id", F.lit(None).cast("long").alias("own"), "ts_us", "span_us", "cell",
+                     F.col("ts_us").alias("t"), F.lit(1).alias("kind"))
+    later = Window.partitionBy(*KEY, "cell").orderBy(F.desc("t"), "kind", F.desc("event_id"))
+    after = F.last(F.when(F.col("kind") == 1, at), ignorenulls=True).over(later)
+    earlier = F.lag("ts_us").over(Window.partitionBy(*KEY, "own").orderBy("ts_us", "event_id"))
+    linked = (asked.unionByName(there).withColumn("after", after).where("kind = 0").withColumn("earlier", earlier)
+              .drop("cell").withColumnRenamed("own", "cell").join(cells, [*KEY, "cell"])
+              .select("event_id", F.coalesce("after", "beyond")["event_id"].alias("to"),
+                      (F.col("ts_us") - F.coalesce("earlier", "before") > F.col("span_us")).alias("paused")).checkpoint())
+    starts = linked.where("coalesce(paused, true)").select("event_id").checkpoint()
+    jumps = linked.where("to is not null").select("event_id", "to").join(starts.withColumnRenamed("event_id", "to"), "to", "left_anti")
+    while not jumps.isEmpty():
+        jumps = jumps.select("event_id", "to").checkpoint()
+        more = starts.join(jumps, "event_id").select(F.col("to").alias("event_id")).checkpoint()
+        if more.isEmpty():
+            break
+        starts = starts.unionByName(more).checkpoint()
+        jumps = jumps.join(jumps.select(F.col("event_id").alias("to"), F.col("to").alias("then")), "to").select("event_id", F.col("then").alias("to"))
+    return e.join(starts, "event_id", "left_semi").select(*KEY, "cell", F.col("ts_us").alias("start_us"), F.col("event_id").alias("start_id"))
+
+
+def decide(log: DataFrame) -> DataFrame:
+    """Each distinct request with its client, rule, ``allowed`` and ``remaining``.
+
+    Requests with neither user nor address belong to nobody and are always allowed.
     """
-    key = ["client", "endpoint"]
-    e = events.withColumn("_day", F.floor(F.col("ts_us") / DAY_US))
-    w_in_day = Window.partitionBy(*key, "_day").orderBy("ts_us", "event_id")
-    e = e.withColumn("_gap", F.col("ts_us") - F.lag("ts_us").over(w_in_day))
-    w_days = Window.partitionBy(*key).orderBy("_day")
-    days = (e.groupBy(*key, "_day").agg(F.max("ts_us").alias("_last"))
-            .withColumn("_prev_last", F.lag("_last").over(w_days)))
-    e = e.join(days.select(*key, "_day", "_prev_last"), [*key, "_day"], "inner")
-    gap = F.coalesce(F.col("_gap"), F.col("ts_us") - F.col("_prev_last"))
-    span = F.col("window_minutes").cast("long") * 60_000_000
-    e = e.withColumn("_start", F.when(gap.isNull() | (gap > span), 1).otherwise(0))
-    starts = (e.groupBy(*key, "_day").agg(F.sum("_start").alias("_n"))
-              .withColumn("_before", F.coalesce(
-                  F.sum("_n").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    e = e.join(starts.select(*key, "_day", "_before"), [*key, "_day"], "inner")
-    running = F.sum("_start").over(w_in_day.rowsBetween(Window.unboundedPreceding, 0))
-    return (e.withColumn("burst", F.col("_before") + running)
-            .drop("_day", "_gap", "_prev_last", "_start", "_before"))
+    events = with_client(classify_requests(distinct_events(log))).withColumn("ts_us", F.unix_micros(F.col("ts").cast("timestamp")))
+    anonymous = (events.where("client is null").drop("ts_us", "window_minutes")
+                 .select("*", F.lit(True).alias("allowed"), (F.col("quota_limit") - 1).cast("int").alias("remaining")))
+    known = events.where("client is not null").withColumn("span_us", F.col("window_minutes").cast("long") * 60_000_000)
+    starts = window_starts(known).checkpoint()
+    own = known.withColumn("cell", F.floor(F.col("ts_us") / F.col("span_us"))).join(starts, [*KEY, "cell"], "left")
+    # A request before its cell's start belongs to the window that began in the cell before.
+    previous = starts.select(*KEY, (F.col("cell") + 1).alias("cell"), F.col("start_id").alias("previous_id"))
+    opened = F.when(F.col("start_us") <= F.col("ts_us"), F.col("start_id")).otherwise(F.col("previous_id"))
+    rank = F.row_number().over(Window.partitionBy("opened").orderBy("ts_us", "event_id"))
+    return (own.join(previous, [*KEY, "cell"], "left").withColumn("opened", opened).withColumn("rank", rank)
+            .withColumn("allowed", F.col("rank") <= F.col("quota_limit"))
+            .withColumn("remaining", F.greatest(F.col("quota_limit") - F.col("rank"), F.lit(0)).cast("int"))
+            .select(*anonymous.columns).unionByName(anonymous))
 
 
 def audit_quota(log: DataFrame) -> DataFrame:
     """Allow or deny each distinct request: event_id, client, endpoint, allowed, remaining."""
-    events = with_client(classify_requests(distinct_events(log))).withColumn(
-        "ts_us", F.unix_micros(F.col("ts").cast("timestamp")))
-    ship_package(log.sparkSession)
-    known = events.where(F.col("client").isNotNull())
-    anonymous = events.where(F.col("client").isNull()).select(
-        "event_id", "client", "endpoint", F.lit(True).alias("allowed"),
-        (F.col("quota_limit") - 1).cast("int").alias("remaining"))
-    # Bursts are spread over a bounded number of buckets by a hash, so one call folds many
-    # small bursts at once and a busy client's bursts land in different tasks.
-    buckets = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    decided = (bursts(known).select("client", "endpoint", "burst", "event_id", "ts_us", "quota_limit",
-                                    "window_minutes")
-               .withColumn("_bucket", F.pmod(F.xxhash64("client", "endpoint", "burst"), F.lit(buckets)))
-               .groupBy("_bucket").applyInPandas(lambda pdf: fold_bursts(pdf.drop(columns="_bucket")),
-                                                 DECISION_SCHEMA))
-    with_keys = decided.join(known.select("event_id", "client", "endpoint"), "event_id", "inner")
-    return with_keys.select("event_id", "client", "endpoint", "allowed", "remaining").unionByName(anonymous)
+    return decide(log).select("event_id", "client", "endpoint", "allowed", "remaining")
 
 
 def quota_summary(log: DataFrame) -> DataFrame:
     """Per (client, endpoint): rule, requests, allowed, denied, first and last request time."""
-    decisions = audit_quota(log)
-    events = with_client(classify_requests(distinct_events(log)))
-    joined = events.select("event_id", "ts", "rule").join(decisions, "event_id", "inner")
-    return (joined.groupBy("client", "endpoint")
+    return (decide(log).groupBy("client", "endpoint")
             .agg(F.first("rule").alias("rule"), F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("allowed"), 1)).alias("allowed_count"),
                  F.count(F.when(~F.col("allowed"), 1)).alias("denied_count"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,27 @@ def test_window_opens_at_first_request(spark):
                    7: (False, 0), 8: (True, 4), 9: (True, 4), 99: (True, 4)}
 
 
+def test_client_that_never_pauses(spark):
+    """Hundreds of windows in a row, with equal times, against going through the requests in order."""
+    rng = random.Random(4)
+    t0, rows = dt.datetime(2024, 1, 1), []
+    for user, step in ((1, 300), (2, 900), (3, 2000)):
+        t = 0
+        for _ in range(2000):
+            t += rng.choice([0, 1, step, rng.randrange(step)])
+            rows.append((len(rows) * 7919 % 6007, t0 + dt.timedelta(seconds=t), user, None, "/api/auth/login"))
+    want, open_ = {}, {}
+    for event, ts, user, *_ in sorted(rows, key=lambda r: (r[1], r[0])):
+        start, used = open_.get(user, (None, 0))
+        if start is None or ts > start + dt.timedelta(minutes=15):
+            start, used = ts, 0
+        want[event] = (used < 5, max(4 - used, 0))
+        open_[user] = start, used + 1
+    got = Q.audit_quota(spark.createDataFrame(rows, LOG_SCHEMA).repartition(5))
+    assert {r.event_id: (r.allowed, r.remaining) for r in got.collect()} == want
+    assert Q.audit_quota(spark.createDataFrame([], LOG_SCHEMA)).count() == 0
+
+
 def test_classification_is_case_sensitive(spark):
     log = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 1, None, "/API/AUTH/login"),
                                  (2, dt.datetime(2024, 1, 1), 1, None, "/api/analytics/hospitals/export")], LOG_SCHEMA)
