@@ -35,6 +35,20 @@ def crc_bucket(key: str, modulus: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
 
 
+def spread_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """The frame, sent to every task if it has at most ``most_rows`` rows, so that what it joins stays in place."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def with_place(docs: DataFrame, name: str) -> DataFrame:
+    """Documents read from Parquet files, with the place of each row: its file and number there.
+
+    It tells rows apart whose ids are equal or missing, and stays when a task is redone.
+    """
+    place = F.concat_ws(":", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    return docs.select("*", place.alias(name))
+
+
 def _ranged(df: DataFrame, order_by: list[Column]) -> DataFrame:
     """Rows dealt out by range of a total order and numbered in it, with gaps between ranges.
 

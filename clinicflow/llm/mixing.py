@@ -38,20 +38,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
                     F.least(F.col("most").cast("double"), F.col("weight") * F.col("level")).alias("target")))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_passes: int = 3, seed: int = 1) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_passes: int = 3, seed: int = 1,
+        shuffle_by: str = "id") -> DataFrame:
     """How often the mix takes each row of ``docs (id, source, size)``.
 
     Returns ``id, size, source_size, target, passes, taken``: the source's size and target, the
     number of times the row is taken (0 to ``most_passes``) and the size that makes. Rows with a
     null source form one source. The total never exceeds the size of ``docs``; each source ends
     within a document of its target. A source is ordered in ranges, so one that holds a third of
-    all rows is spread over tasks. Reruns agree.
+    all rows is spread over tasks. Rows are shuffled by a hash of ``shuffle_by``. Reruns agree.
     """
     prepare(docs.sparkSession)
-    sizes = docs.select("id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")).checkpoint()
+    sizes = docs.select("id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+                        F.xxhash64(shuffle_by, F.lit(seed)).alias("shuffled")).checkpoint()
     targets = source_targets(sizes, weights, most_passes).checkpoint()
     # The checkpoint fixes the rows' places, which tell repeated rows apart.
-    rows = sizes.withColumns({"row": F.monotonically_increasing_id(), "shuffled": F.xxhash64("id", F.lit(seed))})
+    rows = sizes.withColumn("row", F.monotonically_increasing_id())
     order = [F.col(c) for c in ("source", "shuffled", "id", "row")]
     sent = running_total(rows, order, "size", "sent")
     earlier = F.coalesce(F.sum("source_size").over(

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.common import prepare, text_bytes
+from clinicflow.llm.common import prepare, spread_small, text_bytes
 
 _SYMBOLS = b"#*$%&|<>"
 _UPPER = bytes(range(65, 91))
@@ -25,6 +25,9 @@ _NOT_WORD_CHARS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_upper long, n_marks long, n_lines long"
 
+#: Languages and sources whose estimates are sent to every task, some 20 MB.
+MOST_CELLS = 100_000
+
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words that stand in a window of ``width`` words found at least twice in the text."""
@@ -143,20 +146,21 @@ def fit(rows: DataFrame, stats: str, lang: str, source: str, s: Settings = Setti
     inverse = F.pandas_udf(lambda flat: _inverse(flat, floor), "array<double>")
     pools = _pooled(rows, lang, source, s.min_rows).checkpoint()
     points = (rows.select(_cell(F.col(lang), F.col(source)).alias("_own"), F.array(*vector(stats)).alias("_x"))
-              .join(pools, "_own").select("_cell", "_x").checkpoint())
+              .join(spread_small(pools, MOST_CELLS), "_own").select("_cell", "_x").checkpoint())
     quartiles = [F.percentile_approx(F.col("_x")[i], [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i in range(size)]
     spread = [((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.349) for i in range(size)]
     flat = F.array(*(spread[i] * spread[i] if i == j else F.lit(0.0) for i in range(size) for j in range(size)))
+    few = pools.limit(MOST_CELLS + 1).count() <= MOST_CELLS
     found = (points.groupBy("_cell").agg(*quartiles)
              .select("_cell", F.array(*(F.col(f"_q{i}")[1] for i in range(size))).alias("_centre"),
                      inverse(flat).alias("_inverse")).checkpoint())
     for _ in range(s.steps):
-        measured = points.join(found, "_cell").select("_cell", "_x", _squared_distance(size).alias("_d"))
+        measured = points.join(F.broadcast(found) if few else found, "_cell").select("_cell", "_x", _squared_distance(size).alias("_d"))
         near = measured.groupBy("_cell").agg(F.percentile_approx("_d", s.core, 1000).alias("_most"))
         moments = [F.avg(F.col("_x")[i]).alias(f"_m{i}") for i in range(size)]
         moments += [F.covar_pop(F.col("_x")[i], F.col("_x")[j]).alias(f"_c{i}{j}") for i in range(size) for j in range(size)]
         flat = F.array(*(F.col(f"_c{i}{j}") * s.consistency for i in range(size) for j in range(size)))
-        found = (measured.join(near, "_cell").where(F.col("_d") <= F.col("_most")).groupBy("_cell").agg(*moments)
+        found = (measured.join(F.broadcast(near) if few else near, "_cell").where(F.col("_d") <= F.col("_most")).groupBy("_cell").agg(*moments)
                  .select("_cell", F.array(*(F.col(f"_m{i}") for i in range(size))).alias("_centre"),
                          inverse(flat).alias("_inverse")).checkpoint())
     return pools.join(found, "_cell").select("_own", "_centre", "_inverse")
@@ -165,8 +169,9 @@ def fit(rows: DataFrame, stats: str, lang: str, source: str, s: Settings = Setti
 def with_distance(rows: DataFrame, estimates: DataFrame, stats: str, lang: str, source: str, out: str) -> DataFrame:
     """Add each row's squared distance from the estimate of its language and source.
 
-    Null where there is no estimate. The estimates hold one row per language and source.
+    Null where there is no estimate. The estimates hold one row per language and source; up to
+    ``MOST_CELLS`` of them go to every task, and the rows stay where they are.
     """
     columns = [F.col(c) for c in rows.columns]
     tagged = rows.withColumns({"_own": _cell(F.col(lang), F.col(source)), "_x": F.array(*vector(stats))})
-    return tagged.join(estimates, "_own", "left").select(*columns, _squared_distance(len(vector(stats))).alias(out))
+    return tagged.join(spread_small(estimates, MOST_CELLS), "_own", "left").select(*columns, _squared_distance(len(vector(stats))).alias(out))

@@ -43,9 +43,9 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity
                         rows.append((key, i, start // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-            .mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"))
+    # Ids travel as text, since pandas would turn whole numbers beside nulls into floats.
+    return (docs.select(F.col(id_col).cast("string").alias("id"), text_bytes(text_col).alias("text"))
+            .mapInPandas(cut, "id string, piece int, start long, length long, ids_crc32 long"))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -146,7 +146,6 @@ def pack(docs: DataFrame, id_col: str, text_col: str, tokenizer: str | None = No
     packs = -(-cut.count() // GROUP_PIECES) or 1
     # The checkpoint fixes the rows' places, so their numbers stay the same when a task is redone.
     numbered = cut.withColumn("row", F.monotonically_increasing_id())
-    id_type = docs.schema[id_col].dataType.simpleString()
     return (numbered.withColumn("pack", F.pmod(F.xxhash64("row"), F.lit(packs))).groupBy("pack")
-            .applyInPandas(_pack(capacity), f"id {id_type}, piece int, start long, length long, ids_crc32 long, "
-                                            "sequence_id long, offset long"))
+            .applyInPandas(_pack(capacity), "id string, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+            .withColumn("id", F.col("id").cast(docs.schema[id_col].dataType)))
