@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import jobs, mixing, outliers, packing, simhash, toxicity
-from clinicflow.llm.common import prepare, word_count
+from clinicflow.llm.common import prepare, with_place, word_count
 from clinicflow.session import new_work_dir
 
 
@@ -23,8 +23,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the plain rules or lie far from the core of their source.
 
-    The statistics are taken again when documents are filtered, which is cheaper than shuffling
-    all texts to join them with their verdicts.
+    The statistics are taken again when documents are filtered. Only the estimates travel, so no text
+    is shuffled.
     """
     prepare(spark)
     bad = outliers.repeats_too_much("_stats")
@@ -37,17 +37,25 @@ def without_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near copies."""
-    found = simhash.near_duplicates(docs, "doc_id", "text", width=4, radius=4)
-    copies = found.where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, that with the least id, of each group of near copies.
+
+    Rows are told apart by their place, so of two rows with one id only near copies go.
+    """
+    placed = with_place(docs, "_place").withColumn("_id", F.struct(F.isnull("doc_id"), "doc_id", "_place"))
+    found = simhash.near_duplicates(placed, "_id", "text", width=4, radius=4)
+    copies = found.where("id <> component").select("id._place")
+    return placed.join(copies, "_place", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents by their source's weight; one that is taken n times stands n times."""
-    sizes = docs.select(F.col("doc_id").alias("id"), "source", word_count("text").alias("size"))
-    taken = mixing.mix(sizes).groupBy(F.col("id").alias("doc_id")).agg(F.max("passes").cast("int").alias("_passes"))
-    return (docs.join(taken.where("_passes > 0"), "doc_id")
+    """Take documents by their source's weight; one that is taken n times stands n times.
+
+    Rows are taken each on its own, also those whose ids are equal or missing.
+    """
+    placed = with_place(docs, "_place")
+    sizes = placed.select(F.col("_place").alias("id"), "doc_id", "source", word_count("text").alias("size"))
+    taken = mixing.mix(sizes, shuffle_by="doc_id").select(F.col("id").alias("_place"), F.col("passes").cast("int").alias("_passes"))
+    return (placed.join(taken.where("_passes > 0"), "_place")
             .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes")))).select(*docs.columns))
 
 
