@@ -72,13 +72,13 @@ def merge_upload_diseases(spark: SparkSession, root: str) -> DataFrame:
 def merge_duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
     """Merge patient records that share a phone or an e-mail.
 
-    Writes the registry with one record per person and the visits under the surviving records.
+    Writes the registry with one record per person and each visit once, under the surviving record.
     """
     wh = Warehouse.from_inputs(spark, root)
     path = new_work_dir(spark, "patients-merged")
     survivors = surviving_records(wh.patients).checkpoint()
     wh.patients.join(survivors.where("patient_id = master_id"), "patient_id", "left_semi").write.parquet(f"{path}/patient_registry")
-    with_survivors(wh.visits_raw, survivors).write.parquet(f"{path}/visit_facts")
+    with_survivors(wh.visits, survivors).write.parquet(f"{path}/visit_facts")
     return merged_people(wh.patients, wh.visits_raw, survivors)
 
 

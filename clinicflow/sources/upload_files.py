@@ -53,14 +53,18 @@ def split_path(path: str, landing: str) -> tuple[str, str]:
 def csv_records(text: str) -> Iterator[tuple[int, list[str | None]]]:
     """Each record of a CSV text with its line; a record counts as one line however many its cells span.
 
-    Blank lines count but give no record. An unquoted empty cell is null, a quoted one the empty string.
+    Lines end in LF or CRLF; another carriage return is part of its cell. Blank lines count but give no
+    record. An unquoted empty cell is null, a quoted one the empty string.
     """
     csv.field_size_limit(len(text) + 1)
+    # The parser would end a line at any carriage return, so a character that the text lacks stands for them.
+    mark = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text) if "\r" in text else ""
+    text = re.sub(r"\r(?!\n)", mark, text)
     reader = csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True, strict=False,
                         quoting=csv.QUOTE_NOTNULL)
     for line, record in enumerate(reader, start=1):
         if record and record != [None]:
-            yield line, record
+            yield line, [cell and cell.replace(mark, "\r") for cell in record] if mark else record
 
 
 def parse_csv(content: bytes) -> tuple[list[str], list[list[str | None]], list[int]]:

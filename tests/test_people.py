@@ -47,7 +47,13 @@ def test_records_of_one_person(spark):
     assert {r.patient_id for r in moved.collect()} <= set(want.values()) | {99_999, None}
 
 
-def test_merge_keeps_every_record(spark, odd):
+def test_merge_keeps_every_record(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "new_work_dir", lambda spark, name: str(tmp_path))
     got = P.merge_duplicate_patients(spark, odd)
     assert got.count() == spark.read.parquet(f"{odd}/patient_registry.parquet").count()
     assert got.where("master_id > patient_id").isEmpty()
+    people = {r.master_id for r in got.collect()}
+    written = spark.read.parquet(f"{tmp_path}/visit_facts").select("visit_id", "patient_id").collect()
+    before = {r.visit_id for r in spark.read.parquet(f"{odd}/visit_facts.parquet").collect()}
+    assert len(written) == len(before) and {r.visit_id for r in written} == before
+    assert sorted(r.patient_id for r in spark.read.parquet(f"{tmp_path}/patient_registry").collect()) == sorted(people)

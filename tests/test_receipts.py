@@ -2,6 +2,7 @@
 
 from clinicflow.operators.receipts import EMPTY, PROCESSED, UNSUPPORTED, check_files, receipts
 from clinicflow.plans.ingestion import upload_receipts
+from clinicflow.sources.upload_files import csv_records
 from clinicflow.sources.uploads import REQUIRED_COLUMNS
 
 # Made-up visit rows for these tests.
@@ -27,6 +28,7 @@ def test_every_file_gets_its_answer(spark):
         (6, "a.csv", _csv(), (True, PROCESSED, 0, 0, 0, "COMPLETED")),
         (7, "A.CSV", "\ufeff" + _csv(GOOD, BAD, end="\r\n\r\n"), (True, PROCESSED, 2, 1, 1, "COMPLETED")),
         (8, "a.csv", _csv(BAD, columns=turned), (True, PROCESSED, 1, 0, 1, "FAILED")),
+        (10, "a.csv", _csv(GOOD | {"city": "Pune\rEast", "hospital_name": '"Hill\rTop"'}, GOOD, end="\r\n"), (True, PROCESSED, 2, 2, 0, "COMPLETED")),
         (9, "a.csv", _csv(GOOD | {"patient_name": "x" * 200_000}), (True, PROCESSED, 1, 0, 1, "FAILED")),
     ]
     checked = check_files(spark.createDataFrame([f[:3] for f in files], "file_id long, file_name string, content string"))
@@ -39,3 +41,7 @@ def test_one_answer_per_landed_file(spark, odd):
     answers = upload_receipts(spark, odd)
     assert answers.count() == spark.read.parquet(f"{odd}/landed_files.parquet").count()
     assert answers.where("accepted and success_count > 0").count() > 0
+
+
+def test_only_line_feeds_end_lines():
+    assert list(csv_records('a,b\r\n1\r2,"x\r\ny\rz"\n\n3,\r')) == [(1, ["a", "b"]), (2, ["1\r2", "x\r\ny\rz"]), (4, ["3", "\r"])]
