@@ -9,6 +9,7 @@ as these agree less often, more of them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -124,25 +125,31 @@ def _compare(least_cosine: float) -> Callable[[Iterator[pd.DataFrame]], Iterator
 def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, label_col: str, least_cosine: float = 0.93) -> DataFrame:
     """``(id, n_links, component)``: linked vectors of each, and the least id reachable by links.
 
-    Vectors link when their labels are equal and their cosine is at least ``least_cosine``. One
-    that is null, zero or of another length than most, holds a null or non-finite component, or
-    has no label, links with nothing. Equal vectors are compared once and counted as many. The
-    links returned are exact; a few pairs near the threshold may share no key and be missed.
+    Vectors link when their labels and lengths are equal and their cosine is at least
+    ``least_cosine``. One that is null or zero, holds a null or non-finite component, or has no label,
+    links with nothing. Rows with equal or missing ids are vectors of their own; a component of rows
+    without ids has none. Equal vectors are compared once and counted as many, and each length is
+    compared by itself. The links returned are exact; a few pairs near the threshold may share no key
+    and be missed.
     """
-    spark = vectors.sparkSession
-    prepare(spark)
+    prepare(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                           F.col(label_col).cast("long").alias("label"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     sound = F.coalesce((norm > 0) & (norm < float("inf")) & ~F.isnan(norm), F.lit(False)) & F.col("label").isNotNull()
-    width = (rows.where(sound).groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first() or [0])[0]
-    sound = sound & (F.size("v") == width)
-    marked = rows.select("id", "label", F.when(sound, F.transform("v", lambda x: x / norm)).alias("unit")).checkpoint()
-    distinct = (marked.where("unit is not null").groupBy("label", "unit").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+    # The checkpoint fixes the rows' numbers.
+    marked = (rows.select("id", "label", F.when(sound, F.transform("v", lambda x: x / norm)).alias("unit"))
+              .withColumn("width", F.coalesce(F.size("unit"), F.lit(-1))).checkpoint().withColumn("row", F.monotonically_increasing_id()))
+    widths = [w for w, n in marked.groupBy("width").count().collect() if w > 0 and n > 1]
+    alone = marked.where(~F.col("width").isin(widths)).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return reduce(DataFrame.unionByName, (_of_one_width(marked.where(F.col("width") == w), least_cosine) for w in widths), alone)
+
+
+def _of_one_width(marked: DataFrame, least_cosine: float) -> DataFrame:
+    """``(id, n_links, component)`` of rows ``(row, id, label, unit)`` with unit vectors of one length."""
+    distinct = (marked.groupBy("label", "unit").agg(F.min("row").alias("least"), F.min("id").alias("id"), F.count("*").alias("copies"))
                 .checkpoint())
     sample = distinct.select("unit").orderBy(F.xxhash64("unit")).limit(SAMPLE_ROWS).toPandas()["unit"]
-    if len(sample) == 0:
-        return marked.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
     sample = np.array(sample.tolist())
     bits, tables = key_sizes(largest, sample, sample.mean(axis=0), least_cosine)
@@ -166,6 +173,7 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, label_col:
     roots = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("least")).agg(F.sum("links").alias("links"))
     named = (distinct.join(links, "least", "left").join(roots, F.col("least") == F.col("node"), "left")
-             .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "least").alias("root")))
-    return (marked.join(named, ["label", "unit"], "left")
-            .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "id").alias("component")))
+             .select("label", "unit", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "least").alias("root")))
+    names = named.groupBy("root").agg(F.min("id").alias("component"))
+    return (marked.join(named.drop("id").join(names, "root"), ["label", "unit"])
+            .select("id", F.col("n_links").cast("long").alias("n_links"), "component"))

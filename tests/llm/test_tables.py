@@ -138,6 +138,17 @@ def test_vectors_equal_all_pairs(spark, monkeypatch, times):
     assert vectors.near_duplicates(df.where("false"), "id", "v", "label").count() == 0
 
 
+def test_vectors_with_equal_ids_and_other_lengths(spark):
+    rng = np.random.default_rng(7)
+    a, b = rng.normal(size=8), rng.normal(size=5)
+    rows = [(1, a, 0), (1, a, 1), (2, a * 2, 0), (3, a, 1), (4, b, 0), (5, b, 0), (5, b, 0), (None, a, 0), (6, rng.normal(size=9), 0),
+            (None, b, 1), (None, b, 1)]
+    df = spark.createDataFrame([(i, v.tolist(), label) for i, v, label in rows], "id long, v array<double>, label int")
+    got = Counter(tuple(r) for r in vectors.near_duplicates(df, "id", "v", "label").collect())
+    assert got == Counter([(1, 2, 1), (2, 2, 1), (None, 2, 1), (1, 1, 1), (3, 1, 1), (4, 2, 4), (5, 2, 4), (5, 2, 4), (6, 0, 6),
+                           (None, 1, None), (None, 1, None)])
+
+
 @pytest.mark.parametrize("shift", [0, 1])
 def test_least_similar_pairs_meet_at_any_size(shift):
     """Pairs right at the least cosine, around the origin or all to one side of it."""
