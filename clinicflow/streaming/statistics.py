@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.operators.reports import daily_stats_from_visits
-from clinicflow.sources.ingest_store import _exists
+from clinicflow.sources.ingest_store import exists
 from clinicflow.streaming.common import read_landing, run_available
 
 VISIT_COLUMNS = ["visit_id", "patient_id", "hospital_id", "visit_date_id", "visit_type", "total_cost"]
@@ -32,7 +32,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, hospital
                   state_dir: str, table: str) -> None:
     store = f"{state_dir}/visits"
     incoming = batch.select(*VISIT_COLUMNS).dropDuplicates(["visit_id"])
-    if _exists(spark, store):
+    if exists(spark, store):
         earlier = spark.read.parquet(store).where(F.col("batch") < batch_id).select("visit_id")
         incoming = incoming.join(earlier, "visit_id", "left_anti")
     incoming = incoming.checkpoint()
@@ -43,7 +43,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, hospital
     stored = (spark.read.parquet(store).where(F.col("batch") <= batch_id)
               .join(F.broadcast(months), "month", "left_semi"))
     fresh = daily_stats_from_visits(stored.join(touched, ["hospital_id", "visit_date_id"], "left_semi"), hospitals)
-    if _exists(spark, table):
+    if exists(spark, table):
         current = spark.read.parquet(table).join(F.broadcast(months), "month", "left_semi")
         kept = current.join(touched.withColumnRenamed("visit_date_id", "date_id"), ["hospital_id", "date_id"], "left_anti")
         merged = kept.select(*fresh.columns).unionByName(fresh)
