@@ -8,6 +8,8 @@ shuffle join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,22 +96,23 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphans(tables: dict[str, DataFrame], calendar_start: str = "2020-01-01",
             calendar_end: str = "2024-12-31") -> DataFrame:
-    """Non-null keys that point to no row of their dimension, and visit dates off the calendar."""
+    """Non-null keys that point to no row of their dimension, and visit dates off the calendar.
+
+    A table's keys are turned into rows ``(column, value)`` and its distinct values looked up together,
+    so it is read twice, however many keys it has, and a key that many rows share is looked up once.
+    """
     parts = []
-    for table, col, ref, ref_key in REFERENCES:
-        first = RULES[table]["key"]
-        src = tables[table].select(F.col(first).cast("long").alias("id"), F.col(col).cast("long").alias("missing_value"))
-        keys = tables[ref].select(F.col(ref_key).cast("long").alias("missing_value"))
-        parts.append(src.where(F.col("missing_value").isNotNull())
-                     .join(keys, "missing_value", "left_anti")
-                     .select(F.lit(table).alias("table_name"), "id", F.lit(col).alias("column_name"), "missing_value"))
-    v = tables["visit_facts"]
-    parts.append(v.where(F.col("visit_date_id").isNotNull()
-                         & ~calendar_key_in_range(F.col("visit_date_id"), calendar_start, calendar_end))
-                 .select(F.lit("visit_facts").alias("table_name"), F.col("visit_id").cast("long").alias("id"),
-                         F.lit("visit_date_id").alias("column_name"),
-                         F.col("visit_date_id").cast("long").alias("missing_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    for table in dict.fromkeys(t for t, *_ in REFERENCES):
+        refs = [(col, ref, key) for t, col, ref, key in REFERENCES if t == table]
+        columns = [col for col, *_ in refs] + ["visit_date_id"] * (table == "visit_facts")
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("missing_value")) for c in columns))
+        rows = (tables[table].select(F.col(RULES[table]["key"]).cast("long").alias("id"), F.explode(pairs).alias("p"))
+                .select("id", "p.*").where("missing_value is not null"))
+        known = reduce(DataFrame.unionByName, (tables[ref].select(F.lit(col).alias("column_name"), F.col(key).cast("long").alias("missing_value"))
+                                               for col, ref, key in refs))
+        on_calendar = (F.col("column_name") == "visit_date_id") & calendar_key_in_range(F.col("missing_value"), calendar_start, calendar_end)
+        missing = (rows.select("column_name", "missing_value").distinct().where(~on_calendar)
+                   .join(known, ["column_name", "missing_value"], "left_anti"))
+        parts.append(rows.join(missing, ["column_name", "missing_value"])
+                     .select(F.lit(table).alias("table_name"), "id", "column_name", "missing_value"))
+    return reduce(DataFrame.unionByName, parts).distinct()
