@@ -65,14 +65,19 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame(rows)
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """``(file_id, line_no, refusal, <upload columns>)``: a row without a line for each file, then its data rows."""
+    ship_package(files.sparkSession)
+    return files.select("file_id", "file_name", "content").mapInPandas(_parse_files, _PARSED)
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """``(file_id, line_no, refusal, error_message, raw_payload)`` for each file and each of its data rows.
 
     The row of a file has no ``line_no``; its ``refusal`` is null when the file was accepted. A data
     row that fails validation keeps its first error and its cells as JSON.
     """
-    ship_package(files.sparkSession)
-    rows = validate_rows(files.select("file_id", "file_name", "content").mapInPandas(_parse_files, _PARSED))
+    rows = validate_rows(parse_files(files))
     error = F.when(F.col("line_no").isNotNull(), F.col("error_message"))
     return rows.select("file_id", "line_no", "refusal", error.alias("error_message"),
                        F.when(error.isNotNull(), F.to_json(F.struct(*UPLOAD_COLUMNS))).alias("raw_payload"))

@@ -425,3 +425,23 @@ def monthly_disagreements(monthly: DataFrame, daily: DataFrame) -> DataFrame:
     return (monthly.alias("m").join(summed.alias("d"), same, "full").where(~agree)
             .select(*(F.coalesce(f"m.{k}", f"d.{k}").alias(k) for k in keys),
                     *(c for s in MONTH_SUMS for c in (s, f"daily_{s}")), "avg_occupancy_rate", "daily_occupancy_rate"))
+
+
+def hospital_growth(wh, loaded: DataFrame | None, created: DataFrame | None) -> DataFrame:
+    """Every hospital's totals over the warehouse's visits and those loaded since, and how many were loaded.
+
+    ``loaded`` and ``created`` are the appended visits and hospitals, or None when nothing was loaded.
+    """
+    columns = ["hospital_id", "patient_id", "total_cost"]
+    visits = wh.filtered_visits(None, *columns).select(*columns, F.lit(0).alias("new"))
+    hospitals = wh.hospitals.select("hospital_id", "hospital_name", F.lit(False).alias("added"))
+    if loaded is not None:
+        visits = visits.unionByName(loaded.select(*columns, F.lit(1).alias("new")))
+    if created is not None:
+        hospitals = hospitals.unionByName(created.select("hospital_id", "hospital_name", F.lit(True).alias("added")))
+    totals = visits.groupBy("hospital_id").agg(
+        F.sum("new").alias("loaded_visits"), F.count("*").alias("total_visits"),
+        F.count_distinct("patient_id").alias("patient_count"), F.sum("total_cost").alias("total_revenue"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded_visits", "total_visits", "patient_count")]
+    return hospitals.join(totals, "hospital_id", "left").select(
+        "hospital_id", "hospital_name", "added", *counts, F.coalesce("total_revenue", F.lit(0)).cast(MONEY).alias("total_revenue"))

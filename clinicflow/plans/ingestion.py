@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import parse_upload_date
 from clinicflow.functions.text import canonicalize, normalize_text
 from clinicflow.operators import ingest as I
 from clinicflow.operators.keys import assign_keys
-from clinicflow.operators.receipts import check_files, receipts
+from clinicflow.operators.receipts import check_files, parse_files, receipts
+from clinicflow.operators.reports import hospital_growth
 from clinicflow.operators.validation import coerce_and_default, validate_rows
 from clinicflow.session import new_work_dir
 from clinicflow.sources import ingest_store as S
@@ -172,3 +173,35 @@ def upload_receipts(spark: SparkSession, root: str) -> DataFrame:
     check_files(files).write.parquet(path)
     answers = receipts(spark.read.parquet(path))
     return files.select("file_id", "file_name").join(answers, "file_id")
+
+
+def landing_path() -> Column:
+    """``<day>/<time>/<file_id>/<name>``, so that paths in order are files as they landed; undated ones come last."""
+    landed = F.date_format(F.to_utc_timestamp("landed_at", F.current_timezone()), "yyyy-MM-dd/HHmmss.SSSSSS")
+    return F.concat_ws("/", F.coalesce(landed, F.lit("undated")), F.lpad(F.col("file_id").cast("string"), 19, "0"), "file_name")
+
+
+def load_files(spark: SparkSession, files: DataFrame, wh: Warehouse, store: str) -> None:
+    """Ingest every acceptable file of a ``landed_files`` table into ``store``, one job each, in landing order.
+
+    Refused files are kept in ``<store>/refused`` with their reason. Files that ``store`` has already
+    loaded or refused are left alone, so a rerun changes nothing.
+    """
+    parsed = parse_files(files).checkpoint()
+    named = files.select("file_id", "file_name", "landed_at", landing_path().alias("source_file"), F.lit(1).alias("copy"))
+    answered = parsed.where("line_no is null").select("file_id", "refusal").join(named, "file_id")
+    refused = answered.where("refusal is not null").select("file_id", "file_name", "landed_at", F.col("refusal").alias("message"))
+    if S.exists(spark, f"{store}/refused/_SUCCESS"):
+        refused = refused.join(spark.read.parquet(f"{store}/refused"), "file_id", "left_anti")
+    refused.write.mode("append").parquet(f"{store}/refused")
+    accepted = answered.where("refusal is null").select("file_id", "source_file", "copy").checkpoint()
+    rows = parsed.where("line_no is not null").join(accepted, "file_id").select("source_file", "line_no", "copy", *UPLOAD_COLUMNS)
+    run_ingestion(spark, wh, rows, store, upload_ids=accepted.select("source_file", "copy", F.col("source_file").alias("upload")))
+
+
+def load_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed files into a fresh warehouse folder, and report its hospitals over old and new visits."""
+    store = new_work_dir(spark, "landed-warehouse")
+    wh = Warehouse.from_inputs(spark, root)
+    load_files(spark, spark.read.parquet(f"{root}/landed_files.parquet"), wh, store)
+    return hospital_growth(wh, S.committed_table(spark, store, "visit_facts"), S.committed_table(spark, store, "hospital_registry"))
