@@ -1,4 +1,4 @@
-"""Data-protection jobs: request quota audits and personal-data encryption."""
+"""Data-protection jobs: request quota audits, personal-data encryption and anonymous releases."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.functions import crypto as C
 from clinicflow.operators import quota as Q
+from clinicflow.operators.anonymity import hide_patients, release_visits
 from clinicflow.session import new_work_dir
 from clinicflow.sources.warehouse import read_input
 
@@ -39,6 +40,19 @@ def encrypt_patients(spark: SparkSession, root: str, key_path: str) -> DataFrame
     return spark.read.parquet(f"{out}/patient_registry")
 
 
+def anonymize_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Write the visits for research, every patient hidden among at least five, and return the internal groups.
+
+    The groups still hold patient ids, so they are kept apart from the release.
+    """
+    out = new_work_dir(spark, "anonymous-visits")
+    visits = read_input(spark, root, "visit_facts")
+    seen = read_input(spark, root, "patient_registry").join(visits.select("patient_id"), "patient_id", "left_semi")
+    hidden = hide_patients(seen).checkpoint()
+    release_visits(visits, hidden).write.parquet(f"{out}/release")
+    return hidden
+
+
 CLASSIFY_REQUESTS_SQL = """
 SELECT DISTINCT event_id,
   CASE WHEN contains(endpoint, '/api/auth/') THEN 'auth' WHEN contains(endpoint, 'export') THEN 'export'
