@@ -1,7 +1,7 @@
 """Continuous ingestion: each upload file that lands becomes one ingestion job.
 
 A file's path under the landing folder tells uploads apart. The stream takes them oldest first
-(up to ``files_per_trigger`` per micro-batch), parses them inside tasks and runs the batch
+(a gigabyte per micro-batch, however many files that is), parses them inside tasks and runs the batch
 ingestion on their rows against the warehouse plus every committed run. Inside a micro-batch the
 uploads still become one job each, in order, exactly as if they had come one at a time. The k-th
 upload of a file name is its copy k, counted from the committed jobs of that name. Uploads whose
@@ -46,7 +46,7 @@ def ingest_batch(spark: SparkSession, files: DataFrame, landing: str, base_wareh
 
 
 def run_ingest_stream(spark: SparkSession, landing: str, base_warehouse, root: str, checkpoint: str,
-                      available_now: bool = True, files_per_trigger: int = 256):
+                      available_now: bool = True, files_per_trigger: int | None = None):
     files = stream_upload_files(spark, landing, files_per_trigger=files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow.functions.numbers import money, truncated_int
-from clinicflow.sources.upload_files import parse_csv
+from clinicflow.sources.upload_files import parse_csv, stream_upload_files
 from clinicflow.sources.uploads import REQUIRED_COLUMNS, UPLOAD_COLUMNS, UploadRefused, read_upload_table
+from clinicflow.streaming import ingest
+from clinicflow.streaming.common import run_available
 
 
 def test_long_fractions_are_not_rounded_twice(spark):
@@ -35,3 +37,17 @@ def test_upload_table_lacking_columns(spark, tmp_path):
 def test_a_row_is_one_line_however_many_its_cells_span():
     _, rows, lines = parse_csv(b'a,b\n1,"x\ny"\n2,z\n\n3,w\n')
     assert [r[0] for r in rows] == ["1", "2", "3"] and lines == [2, 3, 5]
+
+
+def test_stream_takes_small_files_together(spark, tmp_path, monkeypatch):
+    for i in range(300):
+        (tmp_path / "landing" / str(i)).mkdir(parents=True)
+        (tmp_path / "landing" / str(i) / "a.csv").write_text("made up")
+    batches = []
+    monkeypatch.setattr(ingest, "ingest_batch", lambda spark, files, *_: batches.append(files.count()))
+    ingest.run_ingest_stream(spark, str(tmp_path / "landing"), None, str(tmp_path), str(tmp_path / "all"))
+    assert batches == [300]
+    batches.clear()
+    files = stream_upload_files(spark, str(tmp_path / "landing"), bytes_per_trigger=700)
+    run_available(files.writeStream.foreachBatch(lambda b, _: batches.append(b.count())), str(tmp_path / "some"))
+    assert batches == [100, 100, 100]
