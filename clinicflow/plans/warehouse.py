@@ -14,6 +14,12 @@ from clinicflow.sources.uploads import ROW_KEY, UPLOAD_KEY, read_upload_table
 from clinicflow.sources.warehouse import SCHEMAS, Warehouse, conform
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when both frames hold the same rows, each equally often. Every row is shuffled once."""
+    signed = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+    return signed.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n != 0").isEmpty()
+
+
 def warehouse_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the warehouse with its types, load it back and compare every table as a multiset."""
     wh = Warehouse.from_inputs(spark, root)
@@ -27,9 +33,7 @@ def warehouse_roundtrip(spark: SparkSession, root: str) -> DataFrame:
         a = written[name]
         b = back[name].drop("visit_year") if name == "visit_facts" else back[name]
         same_schema = a.schema.simpleString() == b.schema.simpleString()
-        count = a.count()
-        same = same_schema and count == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((name, count, same))
+        rows.append((name, a.count(), same_schema and same_rows(a, b)))
     return spark.createDataFrame(rows, "table_name string, row_count long, matches boolean")
 
 

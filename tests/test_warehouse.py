@@ -24,6 +24,13 @@ def test_roundtrip_is_exact(spark, odd):
     assert len(rows) == 8 and all(r.matches for r in rows)
 
 
+def test_same_rows_counts_repeats(spark):
+    rows = [(1, "a"), (1, "a"), (None, "b"), (2, None)]
+    frames = [spark.createDataFrame(r, "x int, y string") for r in (rows, rows[::-1], rows[1:], rows[1:] + [(2, None)])]
+    assert [P.same_rows(frames[0], f) for f in frames] == [True, True, False, False]
+    assert not P.same_rows(frames[2], frames[0])
+
+
 def test_load_refuses_schema_mismatch(spark, sf001, tmp_path):
     wh = Warehouse.from_inputs(spark, sf001)
     root = str(tmp_path / "wh")
