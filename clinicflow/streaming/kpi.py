@@ -28,9 +28,9 @@ def shape(totals: DataFrame) -> DataFrame:
 
 
 def run_kpi_stream(spark: SparkSession, landing: str, schema, checkpoint: str, sink: str,
-                   available_now: bool = True):
+                   available_now: bool = True, files_per_trigger: int = 1):
     use_rocksdb_state(spark)
-    totals = kpi_totals(read_landing(spark, landing, schema))
+    totals = kpi_totals(read_landing(spark, landing, schema, files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         shape(batch).write.mode("overwrite").parquet(sink)

@@ -69,9 +69,9 @@ def quota_decisions(events: DataFrame, watermark: str = "6 hours") -> DataFrame:
 
 
 def run_quota_stream(spark: SparkSession, landing: str, schema, checkpoint: str, sink: str,
-                     watermark: str = "6 hours", available_now: bool = True):
+                     watermark: str = "6 hours", available_now: bool = True, files_per_trigger: int = 1):
     ship_package(spark)
     use_rocksdb_state(spark)
-    decisions = quota_decisions(read_landing(spark, landing, schema), watermark)
+    decisions = quota_decisions(read_landing(spark, landing, schema, files_per_trigger), watermark)
     writer = decisions.writeStream.format("parquet").option("path", sink).outputMode("append")
     return run_available(writer, checkpoint, available_now)

@@ -14,7 +14,7 @@ from clinicflow.streaming.common import read_landing, run_available
 
 
 def run_scoring_stream(spark: SparkSession, model: PipelineModel, landing: str, schema, checkpoint: str,
-                       sink: str, available_now: bool = True):
-    scored = score(model, read_landing(spark, landing, schema))
+                       sink: str, available_now: bool = True, files_per_trigger: int = 1):
+    scored = score(model, read_landing(spark, landing, schema, files_per_trigger))
     writer = scored.writeStream.format("parquet").option("path", sink).outputMode("append")
     return run_available(writer, checkpoint, available_now)

@@ -59,8 +59,8 @@ def read_statistics(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_statistics_stream(spark: SparkSession, landing: str, schema, hospitals: DataFrame, state_dir: str,
-                          table: str, checkpoint: str, available_now: bool = True):
-    visits = read_landing(spark, landing, schema)
+                          table: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1):
+    visits = read_landing(spark, landing, schema, files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         refresh_batch(spark, batch, batch_id, hospitals, state_dir, table)
