@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from clinicflow.functions.dates import calendar_key_in_range
 from clinicflow.functions.text import (GENDERS, HOSPITAL_TYPES, PAYMENT_METHODS, SEVERITY_LEVELS,
                                        VISIT_STATUSES, VISIT_TYPES)
+from clinicflow.session import shared_dir
+
+#: Missing values that every task may hold to find their rows.
+FEW_VALUES = 100_000
 
 # Per table: first column, not-null columns, enum columns and maximum text lengths.
 RULES = {
@@ -100,7 +104,9 @@ def orphans(tables: dict[str, DataFrame], calendar_start: str = "2020-01-01",
 
     A table's keys are turned into rows ``(column, value)`` and its distinct values looked up together,
     so it is read twice, however many keys it has, and a key that many rows share is looked up once.
+    Up to ``FEW_VALUES`` missing values go to the rows; only more than that gather the rows by value.
     """
+    shared_dir(next(iter(tables.values())).sparkSession)  # makes sure a reliable checkpoint folder is set
     parts = []
     for table in dict.fromkeys(t for t, *_ in REFERENCES):
         refs = [(col, ref, key) for t, col, ref, key in REFERENCES if t == table]
@@ -112,7 +118,9 @@ def orphans(tables: dict[str, DataFrame], calendar_start: str = "2020-01-01",
                                                for col, ref, key in refs))
         on_calendar = (F.col("column_name") == "visit_date_id") & calendar_key_in_range(F.col("missing_value"), calendar_start, calendar_end)
         missing = (rows.select("column_name", "missing_value").distinct().where(~on_calendar)
-                   .join(known, ["column_name", "missing_value"], "left_anti"))
+                   .join(known, ["column_name", "missing_value"], "left_anti")).checkpoint()
+        if missing.count() <= FEW_VALUES:
+            missing = F.broadcast(missing)
         parts.append(rows.join(missing, ["column_name", "missing_value"])
                      .select(F.lit(table).alias("table_name"), "id", "column_name", "missing_value"))
     return reduce(DataFrame.unionByName, parts).distinct()

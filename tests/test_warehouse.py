@@ -81,3 +81,15 @@ def test_merge_catalog_counts(spark):
     assert merged == {1: ("Flu", False), 5: ("Cold", False), 6: ("Malaria", True), 7: ("Typhoid", True)}
     counts = A.merge_counts(existing, incoming).first()
     assert (counts.added, counts.skipped) == (2, 1)
+
+
+def test_rows_with_missing_references_stay_in_place(spark, odd, monkeypatch):
+    """Visits share few diseases, so gathering them by value would put most into one task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = P.check_foreign_keys(spark, odd)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(Q, "FEW_VALUES", 0)
+        assert sorted(found.collect()) == sorted(P.check_foreign_keys(spark, odd).collect()) != []
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
