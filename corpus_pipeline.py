@@ -53,8 +53,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows are taken each on its own, also those whose ids are equal or missing.
     """
     placed = with_place(docs, "_place")
-    sizes = placed.select(F.col("_place").alias("id"), "doc_id", "source", word_count("text").alias("size"))
-    taken = mixing.mix(sizes, shuffle_by="doc_id").select(F.col("id").alias("_place"), F.col("passes").cast("int").alias("_passes"))
+    # Rows with one id are ordered by what they hold, since places change when the same rows are written again.
+    row = F.struct(F.xxhash64(*docs.columns).alias("content"), "_place")
+    sizes = placed.select(row.alias("id"), "doc_id", "source", word_count("text").alias("size"))
+    taken = mixing.mix(sizes, shuffle_by="doc_id").select("id._place", F.col("passes").cast("int").alias("_passes"))
     return (placed.join(taken.where("_passes > 0"), "_place")
             .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes")))).select(*docs.columns))
 
