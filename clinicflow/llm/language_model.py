@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -117,7 +116,7 @@ def vocabulary(counts: DataFrame, s: Settings) -> Vocabulary:
 def encode(text: bytes, v: Vocabulary) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Rank of each token (-1: not common), its unit of the network, and the words not common."""
     words = [*words_of(text), END]
-    ranks = np.fromiter(map(v.rank.get, words, repeat(-1)), np.int64, len(words))
+    ranks = np.fromiter((v.rank.get(w, -1) for w in words), np.int64, len(words))
     units = v.units[ranks] if len(v.units) else np.zeros(len(words), np.int64)
     rare = np.flatnonzero(ranks < 0)
     others = [words[i] for i in rare.tolist()]
@@ -150,27 +149,24 @@ class Network:
     def states(self, inputs: np.ndarray, fresh: np.ndarray, h: np.ndarray, keep: list | None = None) -> np.ndarray:
         """States after each step of a window ``[step, lane]``; where ``fresh``, a text begins from zero."""
         n, u = self.s.hidden, self.p["state"]
-        # The logistic function is a tanh of half its argument.
-        gates, cand = u[:, : 2 * n] / 2, np.ascontiguousarray(u[:, 2 * n :])
-        x_gates, x_cand = self.p["input"][:, : 2 * n] / 2, np.ascontiguousarray(self.p["input"][:, 2 * n :])
+        gates, cand = np.ascontiguousarray(u[:, : 2 * n]), np.ascontiguousarray(u[:, 2 * n :])
         out = np.empty((*inputs.shape, n), np.float32)
-        for t, begins in enumerate(fresh.any(axis=1).tolist()):
-            if begins:
+        for t in range(len(inputs)):
+            x = self.p["input"][inputs[t]]
+            if fresh[t].any():
                 h = np.where(fresh[t][:, None], np.float32(0), h)
             g = h @ gates
-            g += x_gates[inputs[t]]
-            np.tanh(g, out=g)
+            g += x[:, : 2 * n]
+            np.negative(g, out=g)
+            np.exp(np.minimum(g, 60, out=g), out=g)
             g += 1
-            g /= 2
+            np.reciprocal(g, out=g)
             z, r = g[:, :n], g[:, n:]
-            c = (r * h) @ cand
-            c += x_cand[inputs[t]]
-            np.tanh(c, out=c)
+            c = np.tanh((r * h) @ cand + x[:, 2 * n :])
             if keep is not None:
-                keep.append((h, g, c))
-            change = c - h
-            change *= z
-            h = np.add(h, change, out=out[t])
+                keep.append((h, z, r, c))
+            h = h + z * (c - h)
+            out[t] = h
         return out
 
     def losses(self, h: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -185,25 +181,17 @@ class Network:
             grads["class_bias"] = slope.sum(axis=0)
             grads["word"], grads["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
             dh = slope @ p["class"].T
-        # Tokens in the order of their classes: each class multiplies its own rows, all else is done at once.
         order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(s.classes + 1)).tolist()
-        order = order[: ends[-1]]
-        parts = [(k, slice(a, b)) for k, (a, b) in enumerate(pairwise(ends)) if a < b]
-        own = h[order]
-        logits = np.empty((len(order), s.class_words), own.dtype)
-        for k, part in parts:
-            np.matmul(own[part], p["word"][k], out=logits[part])
-        logits += p["word_bias"][group[order]]
-        within, _, slope = _softmax(logits, targets[order] % s.class_words, grads is not None)
-        logp[order] += within
-        if grads is not None and parts:
-            back = np.empty_like(own)
-            for k, part in parts:
-                np.matmul(own[part].T, slope[part], out=grads["word"][k])
-                np.matmul(slope[part], p["word"][k].T, out=back[part])
-            grads["word_bias"][[k for k, _ in parts]] = np.add.reduceat(slope, [part.start for _, part in parts])
-            dh[order] += back
+        ends = np.searchsorted(group[order], np.arange(s.classes + 1))
+        for k in range(s.classes):
+            some = order[ends[k] : ends[k + 1]]
+            if len(some):
+                hk = h[some]
+                part, _, slope = _softmax(hk @ p["word"][k] + p["word_bias"][k], targets[some] % s.class_words, grads is not None)
+                logp[some] += part
+                if grads is not None:
+                    grads["word"][k], grads["word_bias"][k] = hk.T @ slope, slope.sum(axis=0)
+                    dh[some] += slope @ p["word"][k].T
         return logp, dh
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray, float]:
@@ -216,32 +204,24 @@ class Network:
         dh_out = np.zeros((targets.size, n), np.float32)
         dh_out[live] = d
         dh_out = dh_out.reshape(out.shape)
-        # What does not depend on later steps is worked out for the whole window.
-        before, gates, c = map(np.stack, zip(*steps))
-        z, r = map(np.ascontiguousarray, np.split(gates, 2, axis=2))
-        held, reset = 1 - z, r * before
-        by_z, by_r, by_c = (c - before) * z * held, reset * (1 - r), z * (1 - c * c)
         u = self.p["state"]
-        of_gates, of_cand = np.ascontiguousarray(u[:, : 2 * n].T), np.ascontiguousarray(u[:, 2 * n :].T)
-        d_gates, d_cand, dh = np.empty_like(gates), np.empty_like(c), np.zeros_like(h)
-        for t, begins in reversed(list(enumerate(fresh.any(axis=1).tolist()))):
-            dh += dh_out[t]
-            drh = np.multiply(dh, by_c[t], out=d_cand[t]) @ of_cand
-            np.multiply(dh, by_z[t], out=d_gates[t, :, :n])
-            np.multiply(drh, by_r[t], out=d_gates[t, :, n:])
-            dh *= held[t]
-            drh *= r[t]
-            dh += drh
-            dh += d_gates[t] @ of_gates
-            if begins:
-                dh[fresh[t]] = 0
-        du = np.hstack([before.reshape(-1, n).T @ d_gates.reshape(-1, 2 * n), reset.reshape(-1, n).T @ d_cand.reshape(-1, n)])
-        order = np.argsort(inputs.ravel(), kind="stable")
-        flat = inputs.ravel()[order]
-        starts = np.flatnonzero(np.diff(flat, prepend=-1))
-        dx = np.concatenate([d_gates, d_cand], axis=2).reshape(-1, 3 * n)
+        dx, du, dh = np.empty((*inputs.shape, 3 * n), np.float32), np.zeros_like(u), np.zeros_like(h)
+        for t in reversed(range(len(inputs))):
+            before, z, r, c = steps[t]
+            dh = dh + dh_out[t]
+            dc = dh * z * (1 - c * c)
+            dz = dh * (c - before) * z * (1 - z)
+            drh = dc @ u[:, 2 * n :].T
+            dr = drh * before * r * (1 - r)
+            dx[t] = np.hstack([dz, dr, dc])
+            du[:, : 2 * n] += before.T @ dx[t][:, : 2 * n]
+            du[:, 2 * n :] += (r * before).T @ dc
+            dh = dh * (1 - z) + drh * r + dx[t][:, : 2 * n] @ u[:, : 2 * n].T
+            dh[fresh[t]] = 0
+        flat, order = inputs.ravel(), np.argsort(inputs.ravel(), kind="stable")
+        here, starts = np.unique(flat[order], return_index=True)
         grads["state"], grads["input"] = du, np.zeros_like(self.p["input"])
-        grads["input"][flat[starts]] = np.add.reduceat(dx[order], starts)
+        grads["input"][here] = np.add.reduceat(dx.reshape(-1, 3 * n)[order], starts)
         return grads, out[-1], float(logp.sum())
 
     def train(self, texts: list[np.ndarray]) -> int:
@@ -253,12 +233,9 @@ class Network:
             seen = int((targets >= 0).sum())
             tokens += seen
             for k, g in grads.items():
-                # Of the inputs only those in the window have a gradient.
-                rows = np.flatnonzero(np.bincount(inputs.ravel())) if k == "input" else slice(None)
-                g = g[rows] / max(seen, 1)
-                past = self.past[k][rows] + g * g
-                self.past[k][rows] = past
-                self.p[k][rows] += self.s.rate * g / np.sqrt(past)
+                g /= max(seen, 1)
+                self.past[k] += g * g
+                self.p[k] += self.s.rate * g / np.sqrt(self.past[k])
         return tokens
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
