@@ -146,8 +146,10 @@ def export_visits(wh, f: VisitFilter | None = None, all_rows: bool = False) -> D
     Visits need a patient, doctor and hospital row and a real date; the disease is optional.
     Its ``diagnosis`` column holds the disease name. ``all_rows`` ignores the filter.
     """
-    v = wh.filtered_visits(None if all_rows else f)
+    v = wh.visits_raw if all_rows or f is None else f.apply(wh.visits_raw, wh)
     v = v.withColumn("visit_date", date_from_key(F.col("visit_date_id"))).where(F.col("visit_date").isNotNull())
+    # Copies of a visit name one patient, so visits dealt out by patient lose their copies and meet their patients in place.
+    v = v.repartition("patient_id").dropDuplicates(["patient_id", "visit_id"])
     p = wh.patients.select("patient_id", "patient_name", "age", "gender", "city", "state")
     d = wh.doctors.select("doctor_id", "doctor_name", "specialization")
     h = wh.hospitals.select("hospital_id", "hospital_name", "hospital_type",

@@ -59,7 +59,7 @@ def export_visits(spark: SparkSession, root: str) -> DataFrame:
     """Write the flat extract as CSV in visit order and read the written files back."""
     extract = B.export_visits(_wh(spark, root))
     path = exports.write_csv(extract, new_work_dir(spark, "visit-extract") + "/csv")
-    return exports.read_csv(spark, path, extract.schema).orderBy("visit_id")
+    return exports.read_csv_in_order(spark, path, extract.schema)
 
 
 def export_disease_json(spark: SparkSession, root: str) -> DataFrame:

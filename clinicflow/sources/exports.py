@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -43,6 +45,19 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def read_csv_in_order(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of a folder that ``write_csv`` wrote from a sorted frame, in their order without sorting them again.
+
+    Part files are numbered in the order of the rows, and each is read by one task, since its
+    quoted cells may hold line breaks. Read together, files would be dealt to tasks by size.
+    """
+    names = sorted(file.rpartition("/")[2] for file in read_csv(spark, path, schema).inputFiles())
+    frames = [read_csv(spark, f"{path}/{name}", schema) for name in names]
+    while len(frames) > 1:  # neighbours are joined, so the plan stays shallow
+        frames = [reduce(DataFrame.union, frames[i : i + 2]) for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
 def read_report_cells(spark: SparkSession, report: str, path: str, schema: StructType) -> DataFrame:
     """Cells of a report's single CSV file: ``report, row_no, column_no, header, text_value, number_value``.
 

@@ -43,6 +43,33 @@ def test_visits_page_keeps_order(spark, sf001):
     assert sorted(r.visit_id for r in rows) == sorted(w[0] for w in want)
 
 
+def _shuffles(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count(" Exchange ")
+
+
+def test_extract_is_read_back_in_order_without_a_sort(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        back = P.export_visits(spark, sf001)
+        assert len(back.inputFiles()) == 8
+        ids = [r.visit_id for r in back.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(ids) > 1000 and ids == sorted(ids)
+    assert _shuffles(back) == 0
+
+
+def test_extract_drops_copies_where_patients_are_joined(spark, sf001):
+    tables = Warehouse.from_inputs(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Both sides of four joins, and the sort: none more to drop copies of visits.
+        assert _shuffles(B.export_visits(tables)) == 9
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_page_arguments_checked(spark, sf001):
     wh = Warehouse.from_inputs(spark, sf001)
     with pytest.raises(ValueError):
