@@ -32,16 +32,19 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder.of(tokenizer)
-        for pdf in batches:
-            rows = []
-            for at in range(0, len(pdf), 256):
-                some = pdf.iloc[at : at + 256]
-                for key, ids in zip(some["id"], encoder.encode(some["text"].tolist()), strict=True):
-                    ids += end
-                    for i, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[start : start + 4 * capacity]
-                        rows.append((key, i, start // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+        try:
+            for pdf in batches:
+                rows = []
+                for at in range(0, len(pdf), 256):
+                    some = pdf.iloc[at : at + 256]
+                    for key, ids in zip(some["id"], encoder.encode(some["text"].tolist()), strict=True):
+                        ids += end
+                        for i, start in enumerate(range(0, len(ids), 4 * capacity)):
+                            part = ids[start : start + 4 * capacity]
+                            rows.append((key, i, start // 4, len(part) // 4, zlib.crc32(part)))
+                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+        finally:
+            encoder.forget()
 
     # Ids travel as text, since pandas would turn whole numbers beside nulls into floats.
     return (docs.select(F.col(id_col).cast("string").alias("id"), text_bytes(text_col).alias("text"))

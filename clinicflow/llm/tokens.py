@@ -56,11 +56,16 @@ class WordEncoder:
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
-        """One encoder per worker process, so that its memory of words lasts over tasks."""
+        """One encoder per worker process, so that its memory of words lasts over tasks, until ``forget``."""
         if path not in cls._made:
             cls._made[path] = cls(path)
         return cls._made[path]
 
+    def forget(self) -> None:
+        """Give back the memory of words. An idle worker would hold it while other stages run."""
+        self._ids, self._older = {}, {}
+        self._pieces.clear()
+
     def _learn(self, words: Iterable[bytes]) -> None:
         rest, pieces, older = [], self._pieces, self._older
         for w in words:

@@ -196,6 +196,20 @@ def test_toxicity_learns_pairs_and_holds_out(spark):
     assert df.select(toxicity.toxicity("text", nothing).alias("p")).where("p >= 0.5").count() == 0
 
 
+def test_packing_leaves_no_words_in_idle_workers(spark, docs, tmp_path):
+    own = tmp_path / "own.json"
+    own.write_bytes(open(TOKENIZER, "rb").read())
+    packing.pieces(docs, "doc_id", "text", str(own), 4096, 1).collect()
+
+    def held(batches):
+        for pdf in batches:
+            made = tokens.WordEncoder._made.get(str(own))
+            yield pdf.assign(id=len(made._ids) + len(made._older) + len(made._pieces) if made else -1)
+
+    found = {r["id"] for r in spark.range(0, 64, 1, 16).mapInPandas(held, "id long").collect()}
+    assert 0 in found and max(found) == 0
+
+
 def test_word_encoder_equals_the_tokenizer():
     rng = np.random.default_rng(6)
     letters = list("abzAZ09éÉßñİΣς'\u0301\u00a0\u2028\x1c.,!<|>-_ \n\t") + ["'s", "'re", "<|endoftext|>"]
